@@ -20,7 +20,7 @@ from batchgate.operators import merge as M
 from batchgate.operators import rules as R
 from batchgate.operators.casting import cast_failures
 from batchgate.operators.staging import by_destination, distinct_records, normalize_cells, stage_columns
-from batchgate.session import new_location
+from batchgate.session import materialize, new_location
 from batchgate.sources import delimited as D
 from batchgate.sources.tables import TREE_UPLOAD_CELLS, LoadFolder
 
@@ -121,7 +121,7 @@ class LoadRun:
         st = stage_columns(rec, self.dests, ALL_CELLS)
         src = by_destination(self.dests, lambda d: F.lit(d.geometry_source))
         srid = by_destination(self.dests, lambda d: F.lit(d.srid))
-        return st.withColumn("geom", build_geometry(src, F.col("longitude"), F.col("latitude"), F.col("wkt"), srid))
+        return materialize(st.withColumn("geom", build_geometry(src, F.col("longitude"), F.col("latitude"), F.col("wkt"), srid)))
 
     def id_value(self):
         return by_destination(self.dests, lambda d: F.col(d.unique_id_field))
@@ -169,11 +169,12 @@ class LoadRun:
         checked = status == "checked"
         broken = F.when(checked, F.coalesce("_broken", F.lit(0))).otherwise(0).cast("int")
         errors = F.when(checked, F.coalesce("_errors", F.lit(0))).otherwise(0).cast("int")
-        return j.select(
+        out = j.select(
             "upload_id", "dest_id", "action", "login", status.alias("status"),
             F.coalesce("_n", F.lit(0)).cast("long").alias("n_records"),
             broken.alias("broken_rules"), errors.alias("rule_errors"),
         ).withColumn("valid", (F.col("status") == "checked") & (F.col("broken_rules") == 0) & (F.col("rule_errors") == 0))
+        return materialize(out)
 
     # -- import gates ----------------------------------------------------
     def target(self, table: str) -> DataFrame:

@@ -61,3 +61,15 @@ def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing location under the work folder."""
     base = work_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back with a short lineage.
+
+    Used for intermediates that several later steps read: the plan of each
+    reader starts from the written files instead of recomputing (and
+    re-optimizing) the whole upstream plan, and a lost executor costs a
+    re-read, not a recompute.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
