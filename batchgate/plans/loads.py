@@ -87,7 +87,10 @@ class LoadRun:
         geo = by_destination(self.dests, lambda d: F.array(*[F.lit(x) for x in d.geometry_inputs]) if d.geometry_inputs else F.array().cast("array<string>"))
         targets = by_destination(self.dests, lambda d: F.array(*[F.lit(x) for x in d.target_fields]))
         h = F.col("header")
-        has = lambda names: F.forall(names, lambda x: F.array_contains(h, x))
+
+        def has(names):
+            return F.forall(names, lambda x: F.array_contains(h, x))
+
         no_dest = F.col("dest_id").isNull() | ~F.col("dest_id").isin(known)
         error = (
             F.when(no_dest, "no_destination")
@@ -296,7 +299,10 @@ class LoadRun:
         itype = by_destination(self.dests, lambda d: F.lit(d.import_type))
         bad_config = by_destination(self.dests, lambda d: F.lit(d.import_type in ("insert", "upsert") and not d.key_within_target_fields))
         key_blocked = by_destination(self.dests, lambda d: F.lit(self.target_key_blocked[d.dest_id]))
-        g = lambda c: F.coalesce(F.col(c), F.lit(False))
+
+        def g(c):
+            return F.coalesce(F.col(c), F.lit(False))
+
         status = (
             F.when(F.col("status") != "checked", F.col("status"))
             .when(F.col("rule_errors") > 0, "rule_error")
