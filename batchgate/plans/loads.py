@@ -317,10 +317,9 @@ class LoadRun:
             g("_cast").alias("cast_failed"), g("_wrong_kind").alias("wrong_kind"), g("_batch_key").alias("batch_key_repeats"),
         )
 
-    @cached_property
-    def outcomes(self) -> DataFrame:
-        """Every import upload judged alone against the starting targets."""
-        gs = self.gate_status(self.checks)
+    def judged(self, checks: DataFrame) -> DataFrame:
+        """Import uploads of ``checks`` with their status against this run's targets."""
+        gs = self.gate_status(checks)
         status = (
             F.when(F.col("fixed_status").isNotNull(), F.col("fixed_status"))
             .when((F.col("import_type") == "insert") & F.col("has_duplicates"), "duplicates")
@@ -330,7 +329,12 @@ class LoadRun:
             .when((F.col("import_type") == "upsert") & F.col("batch_key_repeats"), "batch_key_not_unique")
             .otherwise("imported")
         )
-        judged = gs.withColumn("status", status)
+        return gs.withColumn("status", status)
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """Every import upload judged alone against the starting targets."""
+        judged = self.judged(self.checks)
         ok = judged.filter(F.col("status") == "imported").select("upload_id")
         written = self.written_alone(ok)
         if written is None:
