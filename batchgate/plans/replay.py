@@ -157,25 +157,57 @@ def _first_conflict(run: StateRun, pending: DataFrame, writes: dict[str, DataFra
     return out.agg(F.min("cut").alias("cut"))
 
 
-def replay(spark: SparkSession, folder: str, max_per_round: int | None = None) -> ReplayResult:
-    """Replay every import upload of the log in arrival order; results are written to new locations.
-
-    ``max_per_round`` caps how many uploads one round may commit; 1 applies
-    them strictly one at a time, the plain definition of the replay.
+OUTCOME_SCHEMA = "upload_id string, seq bigint, dest_id int, status string, inserted bigint, updated bigint"
+AFFECTED_SCHEMA = "upload_id string, table_name string, id bigint, action string"
+
+
+def _committed_rounds(spark: SparkSession, location: str) -> list[str]:
+    """Folders of the rounds committed under ``location`` (those with a progress marker), in order."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(location)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    names = sorted(st.getPath().getName() for st in fs.listStatus(root) if st.getPath().getName().startswith("round="))
+    return [f"{location}/{n}" for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{location}/{n}/progress"))]
+
+
+def replay(
+    spark: SparkSession, folder: str, max_per_round: int | None = None, location: str | None = None, stop_after: int | None = None
+) -> ReplayResult:
+    """Replay every import upload of the log in arrival order; results are written under ``location``.
+
+    Each committed round leaves the state, its outcomes and written keys, and
+    last a progress marker, in its own folder.  Run again with the same
+    ``location``, the replay resumes after the last committed round, so no
+    upload is applied twice.  ``max_per_round`` caps how many uploads one
+    round may commit; 1 applies them strictly one at a time, the plain
+    definition of the replay.  ``stop_after`` stops after that many rounds of
+    this run, leaving the rest for a later run.
     """
+    location = (location or new_location(spark, "replay")).rstrip("/")
     base = LoadRun(spark, folder)
-    base.staged
-    base.checks
     imports = base.uploads.filter(F.col("action") == "import").select("upload_id", "received_at")
     seq = materialize(
         imports.select("upload_id", F.row_number().over(Window.orderBy("received_at", "upload_id")).cast("long").alias("seq"))
     )
     n = seq.count()
-    state = {t: base.src.target(t) for t in TARGETS}
-    outcomes, affected = [], []
-    next_seq, rounds = 1, 0
-    while next_seq <= n:
+    done_rounds = _committed_rounds(spark, location)
+    if done_rounds:
+        last = done_rounds[-1]
+        state = {t: spark.read.parquet(f"{last}/{TARGETS[t].stored_as}") for t in TARGETS}
+        next_seq = spark.read.parquet(f"{last}/progress").first()["next_seq"]
+    else:
+        state = {t: base.src.target(t) for t in TARGETS}
+        next_seq = 1
+    rounds = len(done_rounds)
+    last_round = None if stop_after is None else rounds + stop_after
+    if next_seq <= n:
+        base.staged
+        base.checks
+    while next_seq <= n and (last_round is None or rounds < last_round):
         rounds += 1
+        here = f"{location}/round={rounds:06d}"
         run = StateRun(base, state)
         pending = seq.filter(F.col("seq") >= next_seq)
         judged = run.judged(base.checks.join(pending, "upload_id", "left_semi")).join(pending, "upload_id")
@@ -185,12 +217,12 @@ def replay(spark: SparkSession, folder: str, max_per_round: int | None = None) -
         cut = _first_conflict(run, pending, writes).first()["cut"]
         if max_per_round is not None:
             cut = min(cut, next_seq + max_per_round)
-        committed = judged.filter(F.col("seq") < cut)
-        counts = []
+        counts, affected = [], []
+        new_state = dict(state)
         for table, rows in writes.items():
             done = rows.filter(F.col("seq") < cut)
             layout = LAYOUTS[table]
-            state[table] = materialize(M.apply_written(state[table], done, layout))
+            new_state[table] = M.apply_written(state[table], done, layout)
             counts.append(done.select("upload_id", F.col("import_metadata.action").alias("action")))
             affected.append(done.select("upload_id", F.lit(table).alias("table_name"), F.col(layout.primary_key).alias("id"), F.col("import_metadata.action").alias("action")))
         c = counts[0]
@@ -199,29 +231,22 @@ def replay(spark: SparkSession, folder: str, max_per_round: int | None = None) -
         c = c.groupBy("upload_id").agg(
             F.count(F.when(F.col("action") == "I", 1)).alias("_i"), F.count(F.when(F.col("action") == "U", 1)).alias("_u")
         )
-        outcomes.append(
-            materialize(
-                committed.join(c, "upload_id", "left").select(
-                    "upload_id", "seq", F.col("dest_id").cast("int"), "status",
-                    F.coalesce("_i", F.lit(0)).cast("long").alias("inserted"), F.coalesce("_u", F.lit(0)).cast("long").alias("updated"),
-                )
-            )
+        outcome = judged.filter(F.col("seq") < cut).join(c, "upload_id", "left").select(
+            "upload_id", "seq", F.col("dest_id").cast("int"), "status",
+            F.coalesce("_i", F.lit(0)).cast("long").alias("inserted"), F.coalesce("_u", F.lit(0)).cast("long").alias("updated"),
         )
+        aff = affected[0]
+        for p in affected[1:]:
+            aff = aff.unionByName(p)
+        state = {t: write_table(new_state[t], f"{here}/{TARGETS[t].stored_as}") for t in TARGETS}
+        write_table(outcome, f"{here}/outcomes")
+        write_table(aff, f"{here}/affected")
+        write_table(spark.createDataFrame([(int(cut),)], "next_seq long"), f"{here}/progress")
         next_seq = cut
-    out = outcomes[0] if outcomes else spark.createDataFrame([], "upload_id string, seq bigint, dest_id int, status string, inserted bigint, updated bigint")
-    for p in outcomes[1:]:
-        out = out.unionByName(p)
-    aff = affected[0] if affected else spark.createDataFrame([], "upload_id string, table_name string, id bigint, action string")
-    for p in affected[1:]:
-        aff = aff.unionByName(p)
-    loc = new_location(spark, "replay")
-    return ReplayResult(
-        trees=write_table(state["trees"], f"{loc}/tree_stock"),
-        footways=write_table(state["footways"], f"{loc}/footway_stock"),
-        outcomes=write_table(out, f"{loc}/outcomes"),
-        affected=write_table(aff, f"{loc}/affected"),
-        rounds=rounds,
-    )
+    folders = _committed_rounds(spark, location)
+    outcomes = spark.read.schema(OUTCOME_SCHEMA).parquet(*[f"{r}/outcomes" for r in folders]) if folders else spark.createDataFrame([], OUTCOME_SCHEMA)
+    affected_all = spark.read.schema(AFFECTED_SCHEMA).parquet(*[f"{r}/affected" for r in folders]) if folders else spark.createDataFrame([], AFFECTED_SCHEMA)
+    return ReplayResult(trees=state["trees"], footways=state["footways"], outcomes=outcomes, affected=affected_all, rounds=rounds)
 
 
 _DONE: dict[tuple[str, str], ReplayResult] = {}

@@ -36,3 +36,19 @@ def test_login_summary_adds_up(spark, small):
     o = replay.replayed(spark, small).outcomes
     assert sum(x.n_imported + x.n_refused for x in s) == o.count()
     assert all(x.n_uploads == x.n_checks + x.n_imported + x.n_refused for x in s)
+
+
+def test_restart_resumes_after_the_last_committed_round(spark, small):
+    import tempfile
+
+    loc = tempfile.mkdtemp(prefix="replay-") + "/run"
+    stopped = replay.replay(spark, small, max_per_round=5, location=loc, stop_after=2)
+    assert stopped.rounds == 2
+    first = replay.replay(spark, small, max_per_round=5, location=loc)
+    again = replay.replay(spark, small, max_per_round=5, location=loc)
+    whole = replay.replay(spark, small, max_per_round=5)
+    assert _rows(first.outcomes) == _rows(whole.outcomes) and _same(first.trees, whole.trees)
+    assert again.rounds == first.rounds
+    assert _rows(again.outcomes) == _rows(first.outcomes)
+    assert again.outcomes.groupBy("upload_id").count().filter("count > 1").count() == 0
+    assert _same(again.trees, first.trees)
