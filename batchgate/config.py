@@ -1,14 +1,13 @@
-"""Load configuration: destinations, rules and provenance.
+"""Load configuration: destinations and rules.
 
 Configuration tables are small and fixed in size, so they are read to the
-driver once (with a size guard) and turned into plan literals.  Data rows never
+driver once and turned into plan literals.  Data rows never
 are.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -20,8 +19,6 @@ CRITERIA_TYPES = ("not_null", "format", "valid")
 # Geometry inputs staged for each geometry source.
 GEOMETRY_INPUTS = {"none": (), "lonlat": ("longitude", "latitude"), "wkt": ("wkt",)}
 
-MAX_CONFIG_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class Destination:
@@ -89,27 +86,10 @@ class Rule:
         )
 
 
-@dataclass(frozen=True)
-class Provenance:
-    """The stamp written rows carry: who loaded them, which load, when, and how."""
-
-    login: str | None
-    batch_id: str
-    time: dt.datetime
-    extra: dict = field(default_factory=dict)
-
-
-def _small_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{what} has more than {MAX_CONFIG_ROWS} rows; it is not configuration")
-    return rows
-
-
 def load_destinations(df: DataFrame) -> list[Destination]:
     """Destinations from a ``load_targets``-shaped DataFrame, ordered by id."""
     out = []
-    for r in _small_rows(df, "destination table"):
+    for r in df.collect():
         d = r.asDict()
         out.append(
             Destination(
@@ -135,7 +115,7 @@ def load_destinations(df: DataFrame) -> list[Destination]:
 def load_rules(df: DataFrame) -> list[Rule]:
     """Rules from a ``load_rules``-shaped DataFrame, in evaluation order."""
     out = []
-    for r in _small_rows(df, "rule table"):
+    for r in df.collect():
         d = r.asDict()
         out.append(
             Rule(

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.config import Destination
+from batchgate.functions.times import to_second
 from batchgate.operators.keys import no_null_part
 from batchgate.operators.numbering import number_within
 from batchgate.operators.staging import by_destination
@@ -47,7 +48,7 @@ def stamp(login: Column, batch_id: Column, time: Column, action: str | Column) -
     return F.struct(
         login.cast("string").alias("import_login"),
         batch_id.cast("string").alias("import_temp_table"),
-        F.date_trunc("second", time).cast("timestamp_ntz").alias("import_time"),
+        to_second(time).alias("import_time"),
         act.alias("action"),
     )
 
@@ -57,14 +58,10 @@ def stamps_of(uploads: DataFrame) -> DataFrame:
     return uploads.select(
         "upload_id",
         F.col("login").cast("string").alias("_login"),
-        F.date_trunc("second", F.col("received_at")).cast("timestamp_ntz").alias("_time"),
+        to_second(F.col("received_at")).alias("_time"),
     )
 
 
-def _with_stamp(df: DataFrame, stamps: DataFrame, action: str) -> Column:
-    return stamp(F.col("_login"), F.col("upload_id"), F.col("_time"), action)
-
-
 def _key_groups(dests: Sequence[Destination], by_id: bool) -> dict[tuple[str, ...], list[int]]:
     out: dict[tuple[str, ...], list[int]] = {}
     for d in dests:

@@ -5,17 +5,14 @@ Each public function takes ``(spark, folder)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchgate.config import CRITERIA_TYPES, GEOMETRY_SOURCES, IMPORT_TYPES, SEPARATORS
+from batchgate.functions.times import micros
 from batchgate.operators import rules as R
 from batchgate.sources.tables import TARGETS, LoadFolder
 
-# Width of the submission-time buckets that bound the search for overtaking uploads.
-OVERTAKE_BUCKET_SECONDS = 3600
-
-
 def _problems(*flags) -> F.Column:
     """Sorted names of the problems whose condition holds."""
     return F.array_sort(F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in flags])))
@@ -25,40 +22,30 @@ def late_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Uploads received after uploads that were submitted later, with how many overtook each.
 
     Upload v overtakes u when it was submitted later but received earlier.
-    A file is received after it is submitted, so v's submission lies inside
-    u's own delay window (u.submitted_at, u.received_at).  Each upload is
-    spread over the hour buckets its window touches and joined on the bucket
-    to the uploads submitted in that hour: an equi-join whose candidate pairs
-    are bounded by the uploads submitted during one delay, never all pairs.
+    Pairs are counted without being built: of two different numbers, the
+    smaller has a 0 at the highest bit where they differ, and both agree above
+    it.  So every pair with v received earlier meets in exactly one group of
+    (bit, digits above it), v with a 0 and u with a 1 there, and a running
+    count by submission time within the group gives u's share.
     """
     log = LoadFolder(spark, folder).uploads().select("upload_id", "submitted_at", "received_at")
-    width = OVERTAKE_BUCKET_SECONDS
-
-    def sec(c: str) -> F.Column:
-        return F.unix_seconds(F.col(c).cast("timestamp"))
-
-    def bucket(seconds: F.Column) -> F.Column:
-        return F.floor(seconds / F.lit(width)).cast("long")
-
-    u = log.select(
-        F.col("upload_id").alias("u_id"),
-        F.col("submitted_at").alias("u_sub"),
-        F.col("received_at").alias("u_recv"),
-        F.explode(F.sequence(bucket(sec("submitted_at")), bucket(F.greatest(sec("submitted_at"), sec("received_at"))))).alias("bucket"),
-    )
-    v = log.select(
-        F.col("submitted_at").alias("v_sub"), F.col("received_at").alias("v_recv"), bucket(sec("submitted_at")).alias("bucket")
-    )
+    timed = log.select("*", micros(F.col("submitted_at")).alias("sent"), micros(F.col("received_at")).alias("got"))
+    span = timed.agg(F.min("got").alias("low"), F.max("got").alias("high")).first()
+    bits = ((span.high or 0) - (span.low or 0)).bit_length()
+    after = F.col("got") - F.lit(span.low or 0)
+    spread = timed.withColumn("after", after).join(spark.range(bits).select(F.col("id").cast("int").alias("bit")))
+    digit = F.expr("shiftright(after, bit) & 1")
+    later = Window.partitionBy("bit", F.expr("shiftright(after, bit + 1)")).orderBy(-F.col("sent")).rangeBetween(Window.unboundedPreceding, -1)
     overtaken = (
-        u.join(v, "bucket")
-        .filter((F.col("v_sub") > F.col("u_sub")) & (F.col("v_recv") < F.col("u_recv")))
-        .groupBy("u_id")
-        .agg(F.count(F.lit(1)).alias("n_overtaken"))
-    )
-    delay = F.floor((F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("submitted_at").cast("timestamp"))) / 1_000_000)
-    return log.join(overtaken, log["upload_id"] == overtaken["u_id"]).select(
-        "upload_id", "submitted_at", "received_at", delay.cast("long").alias("delay_seconds"), F.col("n_overtaken").cast("long")
+        spread.withColumn("one", digit)
+        .withColumn("n", F.count(F.when(F.col("one") == 0, 1)).over(later))
+        .filter("one = 1")
+        .groupBy("upload_id", "submitted_at", "received_at", "sent", "got")
+        .agg(F.sum("n").alias("n_overtaken"))
+        .filter("n_overtaken > 0")
     )
+    delay = F.floor((F.col("got") - F.col("sent")) / 1_000_000).cast("long")
+    return overtaken.select("upload_id", "submitted_at", "received_at", delay.alias("delay_seconds"), "n_overtaken")
 
 
 def repeated_upload_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,17 +18,18 @@ depending on the one before) degrades to one round per upload.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchgate.operators import merge as M
-from batchgate.operators.keys import no_null_part
+from batchgate.operators.keys import coalesced_key, no_null_part
 from batchgate.operators.numbering import offsets_by_order
 from batchgate.plans.loads import LAYOUTS, LoadRun
 from batchgate.plans.storage import write_table
-from batchgate.session import materialize, new_location
+from batchgate.session import materialize, new_location, work_dir
 from batchgate.sources.tables import TARGETS
 
 # Derivations of a LoadRun that do not depend on the targets' state.
@@ -68,32 +69,38 @@ def _key_sigs(run: LoadRun, table: str) -> dict[str, tuple[str, ...]]:
 
 
 def _key_values(rows: DataFrame, table: str, sigs: dict[str, tuple[str, ...]], extra: list[str]) -> DataFrame:
-    """(table_name, sig, value, *extra) for every row and field list, without null parts."""
+    """(table_name, sig, value, *extra) for every row and field list; null reads as '' as in the duplicate gate."""
     parts = []
     for name, fields in sigs.items():
         if not all(f in rows.columns for f in fields):
             continue
-        v = F.array(*[F.col(f).cast("string") for f in fields])
+        v = F.array(*coalesced_key(fields))
         parts.append(rows.select(F.lit(table).alias("table_name"), F.lit(name).alias("sig"), v.alias("value"), *extra))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.filter(no_null_part(F.col("value")))
+    return out
 
 
 def _reads(run: StateRun, pending: DataFrame) -> DataFrame:
-    """Keys and ids each pending upload looks up: (table_name, sig, value, seq)."""
+    """Keys and ids each pending upload looks up: (table_name, sig, value, seq).
+
+    Inserts pass the duplicate gate, in which null matches null; updates and
+    upserts look up only values without a null part.
+    """
     parts = []
     for table in TARGETS:
         for d in run.dests_for(table):
             fields = tuple(d.duplicate_check_fields) if d.import_type in ("insert", "upsert") else (d.unique_id_field,)
             rec = run.staged_of([d]).join(pending, "upload_id")
-            v = F.array(*[F.col(f).cast("string") for f in fields])
+            v = F.array(*coalesced_key(fields))
+            if d.import_type != "insert":
+                rec = rec.filter(no_null_part(F.array(*[F.col(f).cast("string") for f in fields])))
             parts.append(rec.select(F.lit(table).alias("table_name"), F.lit(",".join(fields)).alias("sig"), v.alias("value"), "seq"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.filter(no_null_part(F.col("value")))
+    return out
 
 
 def _writes(run: StateRun, accepted: DataFrame, seq: DataFrame) -> dict[str, DataFrame]:
@@ -177,8 +184,9 @@ def replay(
 ) -> ReplayResult:
     """Replay every import upload of the log in arrival order; results are written under ``location``.
 
-    Each committed round leaves the state, its outcomes and written keys, and
-    last a progress marker, in its own folder.  Run again with the same
+    Each attempt at a round writes the state, its outcomes and written keys, and
+    last a progress marker, to a folder of its own; only folders with a marker
+    count, so a stop between two writes costs that one round.  Run again with the same
     ``location``, the replay resumes after the last committed round, so no
     upload is applied twice.  ``max_per_round`` caps how many uploads one
     round may commit; 1 applies them strictly one at a time, the plain
@@ -207,7 +215,7 @@ def replay(
         base.checks
     while next_seq <= n and (last_round is None or rounds < last_round):
         rounds += 1
-        here = f"{location}/round={rounds:06d}"
+        here = f"{location}/round={rounds:06d}-{uuid.uuid4().hex}"
         run = StateRun(base, state)
         pending = seq.filter(F.col("seq") >= next_seq)
         judged = run.judged(base.checks.join(pending, "upload_id", "left_semi")).join(pending, "upload_id")
@@ -249,17 +257,25 @@ def replay(
     return ReplayResult(trees=state["trees"], footways=state["footways"], outcomes=outcomes, affected=affected_all, rounds=rounds)
 
 
-_DONE: dict[tuple[str, str], ReplayResult] = {}
+def _version(spark: SparkSession, folder: str) -> str:
+    """A name for the present files of the replay's input tables."""
+    tables = ["load_targets", "load_rules", "genus_list", "upload_log", "tree_upload_rows", "upload_lines"]
+    total = 0
+    for name in [*tables, *(t.stored_as for t in TARGETS.values())]:
+        files = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+        ).distinct()
+        total = (total * 31 + (files.agg(F.bit_xor(F.xxhash64("*"))).first()[0] or 0)) % (1 << 64)
+    return f"{total:016x}"
 
 
 def replayed(spark: SparkSession, folder: str) -> ReplayResult:
-    """The replay of ``folder``, run once per session and work folder and then read from its written tables."""
-    from batchgate.session import work_dir
+    """The replay of ``folder``'s present files, stored in the work folder.
 
-    key = (folder.rstrip("/"), work_dir(spark))
-    if key not in _DONE:
-        _DONE[key] = replay(spark, folder)
-    return _DONE[key]
+    A finished replay is read from its tables, a stopped one goes on where it
+    stopped, and changed input files begin a new one.
+    """
+    return replay(spark, folder, location=f"{work_dir(spark).rstrip('/')}/replay-{_version(spark, folder)}")
 
 
 def replay_upload_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchgate.functions.times import to_second
 from batchgate.operators import keys as K
 from batchgate.operators import merge as M
 from batchgate.operators.staging import by_destination
@@ -227,7 +228,7 @@ def stamp_upload_provenance(spark: SparkSession, folder: str) -> DataFrame:
         "upload_id",
         F.col("login").alias("import_login"),
         F.col("upload_id").alias("import_temp_table"),
-        F.date_trunc("second", F.col("received_at")).cast("timestamp_ntz").alias("import_time"),
+        to_second(F.col("received_at")).alias("import_time"),
     )
 
 
