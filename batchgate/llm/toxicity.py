@@ -103,11 +103,12 @@ def telling_stems(sample: DataFrame, most: int = LEARNED) -> list[str]:
     stems = sample.select("doc_id", "toxic", F.explode(words).alias("word")).where("length(word) > 2")
     found = stems.groupBy("doc_id", "toxic", F.substring("word", 1, STEM).alias("stem")).count()
     total = sample.agg(F.sum("toxic").alias("b"), F.count("*").alias("n")).first()
+    toxic = total.b or 0
 
     def clear(times: int) -> Column:
         often = F.col("count") >= times
         bad, good = (F.count(F.when(often & (F.col("toxic") == x), 1)) for x in (1, 0))
-        odds = F.log((bad + 0.5) / (total.b + 1)) - F.log((good + 0.5) / (total.n - total.b + 1))
+        odds = F.log((bad + 0.5) / (toxic + 1)) - F.log((good + 0.5) / (total.n - toxic + 1))
         return F.when(bad >= 10, odds - 3 * F.sqrt(1 / (bad + 0.5) + 1 / (good + 0.5)))
 
     scored = found.groupBy("stem").agg(F.greatest(clear(1), clear(2), clear(4)).alias("odds")).where("odds > 0.7")
@@ -143,7 +144,7 @@ class Scorer:
         return self.trees.transform(rows).withColumn("raw", vector_to_array("probability")[1]).drop("prediction")
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``score`` (0 to 1) and all further columns but ``text`` of ``docs``."""
+        """The columns of ``docs`` but ``text``, and its ``score`` (0 to 1)."""
         keep = [c for c in docs.columns if c != "text"]
         if self.trees is None:
             return docs.select(*keep, F.lit(float(self.share)).alias("score"))
@@ -175,5 +176,5 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents that score as toxic."""
-    scored = fit(docs, labels).score(docs.withColumn("_text", F.col("text")))
-    return scored.where(F.col("score") < THRESHOLD).withColumnRenamed("_text", "text").select(docs.columns)
+    scored = fit(docs, labels).score(docs.select("text", F.struct(*docs.columns).alias("row")))
+    return scored.where(F.col("score") < THRESHOLD).select("row.*")
