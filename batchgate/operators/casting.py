@@ -14,21 +14,45 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchgate.config import Destination
-from batchgate.functions.grammar import conforms
+from batchgate.functions import grammar as G
+
+
+def _date(text: Column) -> Column:
+    """A day written Y-M-D, YYYYMMDD or M/D/Y."""
+    text = F.regexp_replace(text, G.DATE_COMPACT, "$1-$2-$3")
+    return F.regexp_replace(text, G.DATE_MDY, "$3-$1-$2").try_cast("date")
+
+
+def _timestamp(text: Column) -> Column:
+    """A day and perhaps a time; 24:00 is the next day's midnight, fractions round to microseconds, a zone is ignored."""
+    clock = r"[ T]([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2}(?:\.[0-9]+)?))?"
+    hours, minutes = (F.coalesce(F.regexp_extract(text, clock, i).try_cast("int"), F.lit(0)) for i in (1, 2))
+    seconds = F.coalesce(F.regexp_extract(text, clock, 3).try_cast("decimal(18,6)"), F.lit(0).cast("decimal(18,6)"))
+    day = _date(F.regexp_extract(text, G.TIMESTAMP_PATTERN, 1))
+    return day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hours, minutes, seconds)
+
+
+def _real(text: Column) -> Column:
+    return F.when(text.rlike(r"(?i)\A[+-]?nan\z"), F.lit(float("nan"))).otherwise(text.try_cast("double"))
 
 
 def cast_value(value: Column, to: T.DataType) -> tuple[Column, Column]:
-    """(cast value, failed flag) for text ``value`` cast to ``to``."""
+    """(cast value, failed flag) for text ``value`` cast to ``to``; null casts to null."""
     if isinstance(to, T.StringType):
         return value, F.lit(False)
-    grammar = {
-        T.IntegerType: "integer", T.LongType: "integer", T.ShortType: "integer",
-        T.FloatType: "real", T.DoubleType: "real", T.BooleanType: "boolean",
-        T.DateType: "date", T.TimestampNTZType: "timestamp", T.TimestampType: "timestamp",
-    }.get(type(to))
-    cast = F.try_cast(value, to) if hasattr(F, "try_cast") else value.try_cast(to)
-    ok = conforms(value, grammar) if grammar else F.lit(True)
-    failed = value.isNotNull() & (~ok | cast.isNull())
+    if isinstance(to, T.IntegralType):
+        reads, cast = value.rlike(G.INTEGER_PATTERN), value.try_cast(to)
+    elif isinstance(to, (T.FloatType, T.DoubleType)):
+        reads, cast = G.conforms(value, "real"), _real(value).cast(to)
+    elif isinstance(to, T.BooleanType):
+        reads, cast = G.conforms(value, "boolean"), F.lower(value).rlike(r"\A(?:t.*|y.*|on|1)\z")
+    elif isinstance(to, T.DateType):
+        reads, cast = G.conforms(value, "date"), _date(value)
+    elif isinstance(to, (T.TimestampNTZType, T.TimestampType)):
+        reads, cast = G.conforms(value, "timestamp"), _timestamp(value).cast(to)
+    else:
+        reads, cast = F.lit(True), value.try_cast(to)
+    failed = value.isNotNull() & (~reads | cast.isNull())
     return F.when(~failed, cast), failed
 
 

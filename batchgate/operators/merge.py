@@ -36,6 +36,11 @@ class Layout:
     primary_key: str
     geometry_column: str
     attributes: tuple[str, ...]
+    #: Type of each attribute; text if none is given.
+    types: tuple[str, ...] = ()
+
+    def type_of(self, attribute: str) -> str:
+        return self.types[self.attributes.index(attribute)] if self.types else "string"
 
     @property
     def columns(self) -> list[str]:
@@ -108,7 +113,7 @@ def rewritten_row(dests: Sequence[Destination], layout: Layout, meta: Column) ->
     g = layout.geometry_column
     cols.append(by_destination(dests, lambda d: F.col("geom") if d.geometry_source != "none" else F.col(f"s_{g}")).alias(g))
     for c in layout.attributes:
-        cols.append(by_destination(dests, lambda d, c=c: F.col(c) if c in d.target_fields else F.col(f"s_{c}")).cast("string").alias(c))
+        cols.append(by_destination(dests, lambda d, c=c: F.col(c) if c in d.target_fields else F.col(f"s_{c}")).cast(layout.type_of(c)).alias(c))
     cols.append(meta.alias(META))
     return cols
 
@@ -117,7 +122,7 @@ def inserted_row(dests: Sequence[Destination], layout: Layout, new_id: Column, m
     """Columns of an inserted row: written fields from the record, other attributes null."""
     cols = [new_id.cast("long").alias(layout.primary_key), F.col("geom").alias(layout.geometry_column)]
     for c in layout.attributes:
-        cols.append(by_destination(dests, lambda d, c=c: F.col(c) if c in d.target_fields else F.lit(None).cast("string")).cast("string").alias(c))
+        cols.append(by_destination(dests, lambda d, c=c: F.col(c) if c in d.target_fields else F.lit(None).cast(layout.type_of(c))).alias(c))
     cols.append(meta.alias(META))
     return cols
 

@@ -46,7 +46,10 @@ class ApplicableRule:
         return self.rule.rule_id
 
 
-def _analyzes(spark: SparkSession, columns: Sequence[str], rule: Rule, lookups: Mapping[str, DataFrame]) -> bool:
+def can_evaluate(spark: SparkSession, columns: Sequence[str], rule: Rule, lookups: Mapping[str, DataFrame]) -> bool:
+    """Whether the rule's lookup table is known and its condition names only ``columns`` and the lookup's."""
+    if rule.join_table is not None and rule.join_table not in lookups:
+        return False
     # Failed analyses are expected here; keep them out of the error log.
     quiet = logging.getLogger("SQLQueryContextLogger")
     level = quiet.level
@@ -68,10 +71,8 @@ def _analyzes_quietly(spark: SparkSession, columns: Sequence[str], rule: Rule, l
         else:
             o.select(F.expr(dialect(rule.condition)).alias("c")).schema
         return True
-    except (AnalysisException, Exception) as err:
-        if isinstance(err, AnalysisException) or "PARSE" in str(err).upper() or "UNRESOLVED" in str(err).upper():
-            return False
-        raise
+    except AnalysisException:
+        return False
 
 
 def applicable_rules(
@@ -94,14 +95,10 @@ def applicable_rules(
         for r in rules:
             if not r.applies_to(d):
                 continue
-            if r.join_table is not None and r.join_table not in lookups:
-                ok = False
-            else:
-                k = (tuple(sorted(cols)), r.condition, r.join_table)
-                if k not in cache:
-                    cache[k] = _analyzes(spark, cols, r, lookups)
-                ok = cache[k]
-            out.append(ApplicableRule(d.dest_id, r, ok))
+            k = (tuple(sorted(cols)), r.condition, r.join_table)
+            if k not in cache:
+                cache[k] = can_evaluate(spark, cols, r, lookups)
+            out.append(ApplicableRule(d.dest_id, r, cache[k]))
     return out
 
 

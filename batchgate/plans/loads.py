@@ -35,6 +35,9 @@ LAYOUTS = {
 class LoadRun:
     """Shared derivations for the check and import actions of one folder."""
 
+    cells: tuple[str, ...] = ALL_CELLS
+    layouts: dict[str, M.Layout] = LAYOUTS
+
     def __init__(self, spark: SparkSession, folder: str | LoadFolder):
         self.src = folder if isinstance(folder, LoadFolder) else LoadFolder(spark, folder)
         self.spark = self.src.spark
@@ -119,12 +122,15 @@ class LoadRun:
     @cached_property
     def staged(self) -> DataFrame:
         """Records of uploads with a known destination, staged for it, with their geometry."""
+        return materialize(self._staged())
+
+    def _staged(self) -> DataFrame:
         log = self.uploads.select("upload_id", "dest_id").filter(F.col("dest_id").isin([d.dest_id for d in self.dests]))
         rec = self.content.join(log, "upload_id")
-        st = stage_columns(rec, self.dests, ALL_CELLS)
+        st = stage_columns(rec, self.dests, self.cells)
         src = by_destination(self.dests, lambda d: F.lit(d.geometry_source))
         srid = by_destination(self.dests, lambda d: F.lit(d.srid))
-        return materialize(st.withColumn("geom", build_geometry(src, F.col("longitude"), F.col("latitude"), F.col("wkt"), srid)))
+        return st.withColumn("geom", build_geometry(src, F.col("longitude"), F.col("latitude"), F.col("wkt"), srid))
 
     def id_value(self):
         return by_destination(self.dests, lambda d: F.col(d.unique_id_field))
@@ -197,7 +203,7 @@ class LoadRun:
 
     def _per_table(self, make) -> DataFrame | None:
         parts = []
-        for table in ("trees", "footways"):
+        for table in self.layouts:
             dests = self.dests_for(table)
             if dests:
                 p = make(table, dests)
@@ -213,14 +219,43 @@ class LoadRun:
     def staged_of(self, dests) -> DataFrame:
         return self.staged.filter(F.col("dest_id").isin([d.dest_id for d in dests]))
 
+    def keyed_of(self, dests) -> DataFrame:
+        """Staged records whose keys and ids are written as the target's text form of them."""
+        return self.staged_of(dests)
+
+    @cached_property
+    def fixed_facts(self) -> DataFrame:
+        """Per upload: whether a cast fails, a geometry is of the wrong kind, or a key repeats; the target's rows do not matter."""
+
+        def cast(table, dests):
+            f = cast_failures(self.staged_of(dests), dests, self.target(table).schema)
+            return f.filter("cast_failed").select("upload_id").distinct()
+
+        kind = by_destination(self.dests, lambda d: F.lit(d.geometry_kind))
+        wrong = self.staged.filter(F.col("geom").isNotNull() & (F.col("geom.kind") != kind)).select("upload_id").distinct()
+        merging = [d for d in self.dests if d.import_type != "insert"]
+        key = by_destination(merging, lambda d: F.array(*[F.col(f) for f in ([d.unique_id_field] if d.import_type == "update" else d.duplicate_check_fields)]))
+        reps = K.batch_key_repeats(self.keyed_of(merging), key).select("upload_id").distinct() if merging else None
+        return materialize(self._flagged({"_cast": self._per_table(cast), "_wrong_kind": wrong, "_batch_key": reps}))
+
+    def _flagged(self, sides: dict[str, DataFrame | None]) -> DataFrame:
+        """Each upload with one flag per name: whether that frame lists it."""
+        base = self.batches().select("upload_id")
+        for name, side in sides.items():
+            if side is None:
+                base = base.withColumn(name, F.lit(False))
+            else:
+                base = base.join(side.withColumn(name, F.lit(True)), "upload_id", "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
+        return base
+
     @cached_property
     def gate_facts(self) -> DataFrame:
-        """Per upload: duplicate, missing-id, cast, wrong-kind and batch-key counts."""
+        """The fixed facts, and whether the target already holds a key or lacks an id."""
 
         def dup(table, dests):
             parts = []
             for d in [x for x in dests if x.import_type == "insert"]:
-                parts.append(K.duplicate_ids(self.staged_of([d]), self.target(table), d.duplicate_check_fields, F.col(d.unique_id_field)))
+                parts.append(K.duplicate_ids(self.keyed_of([d]), self.target(table), d.duplicate_check_fields, F.col(d.unique_id_field)))
             if not parts:
                 return None
             out = parts[0]
@@ -231,7 +266,7 @@ class LoadRun:
         def miss(table, dests):
             parts = []
             for d in [x for x in dests if x.import_type == "update"]:
-                parts.append(K.missing_ids(self.staged_of([d]), self.target(table), d.unique_id_field, F.col(d.unique_id_field)))
+                parts.append(K.missing_ids(self.keyed_of([d]), self.target(table), d.unique_id_field, F.col(d.unique_id_field)))
             if not parts:
                 return None
             out = parts[0]
@@ -239,31 +274,9 @@ class LoadRun:
                 out = out.unionByName(p)
             return out
 
-        def cast(table, dests):
-            f = cast_failures(self.staged_of(dests), dests, self.target(table).schema)
-            return f.filter("cast_failed").select("upload_id").distinct()
-
-        dups = self._per_table(dup)
-        misses = self._per_table(miss)
-        casts = self._per_table(cast)
-        kind = by_destination(self.dests, lambda d: F.lit(d.geometry_kind))
-        wrong = self.staged.filter(F.col("geom").isNotNull() & (F.col("geom.kind") != kind)).select("upload_id").distinct()
-        up_dests = [d.dest_id for d in self.dests if d.import_type == "upsert"]
-        reps = K.batch_key_repeats(self.staged.filter(F.col("dest_id").isin(up_dests)), self.key_value()).select("upload_id").distinct()
-        base = self.batches().select("upload_id")
-        flags = [
-            (dups.select("upload_id").distinct() if dups is not None else None, "_dups"),
-            (misses.select("upload_id").distinct() if misses is not None else None, "_missing"),
-            (casts, "_cast"),
-            (wrong, "_wrong_kind"),
-            (reps, "_batch_key"),
-        ]
-        for side, name in flags:
-            if side is None:
-                base = base.withColumn(name, F.lit(False))
-            else:
-                base = base.join(side.withColumn(name, F.lit(True)), "upload_id", "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
-        return base
+        found = {"_dups": self._per_table(dup), "_missing": self._per_table(miss)}
+        flags = self._flagged({n: None if x is None else x.select("upload_id").distinct() for n, x in found.items()})
+        return flags.join(self.fixed_facts, "upload_id")
 
     def stamps(self) -> DataFrame:
         return M.stamps_of(self.uploads)
@@ -326,7 +339,7 @@ class LoadRun:
             .when((F.col("import_type") == "update") & F.col("has_missing"), "missing_ids")
             .when(F.col("cast_failed"), "cast_failed")
             .when(F.col("wrong_kind"), "wrong_kind")
-            .when((F.col("import_type") == "upsert") & F.col("batch_key_repeats"), "batch_key_not_unique")
+            .when((F.col("import_type") != "insert") & F.col("batch_key_repeats"), "batch_key_not_unique")
             .otherwise("imported")
         )
         return gs.withColumn("status", status)

@@ -33,7 +33,7 @@ from batchgate.session import materialize, new_location, work_dir
 from batchgate.sources.tables import TARGETS
 
 # Derivations of a LoadRun that do not depend on the targets' state.
-_STATELESS = ("dests", "uploads", "lookups", "applicable", "upload_lines", "raw_headers", "raw_records", "malformed", "audit", "content", "staged", "failures", "report", "checks")
+_STATELESS = ("dests", "uploads", "lookups", "applicable", "upload_lines", "raw_headers", "raw_records", "malformed", "audit", "content", "staged", "failures", "report", "checks", "fixed_facts")
 
 
 class StateRun(LoadRun):
@@ -213,6 +213,7 @@ def replay(
     if next_seq <= n:
         base.staged
         base.checks
+        base.fixed_facts
     while next_seq <= n and (last_round is None or rounds < last_round):
         rounds += 1
         here = f"{location}/round={rounds:06d}-{uuid.uuid4().hex}"

@@ -142,10 +142,9 @@ def lines_with_separator(upload_lines: DataFrame, uploads: DataFrame) -> DataFra
     return upload_lines.dropDuplicates(["upload_id", "line_no"]).join(log, "upload_id")
 
 
-def read_upload_files(upload_lines: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Data records of raw files: upload_id, record_no (from 1), first_line, fields, n_fields."""
-    recs = parse_records(lines_with_separator(upload_lines, uploads))
-    return recs.filter(F.col("rec_idx") > 1).select(
+def data_records(parsed: DataFrame) -> DataFrame:
+    """Data records of parsed files: upload_id, record_no (from 1), first_line, fields, n_fields."""
+    return parsed.filter(F.col("rec_idx") > 1).select(
         "upload_id",
         (F.col("rec_idx") - 1).cast("long").alias("record_no"),
         F.col("first_line").cast("long"),
@@ -154,10 +153,19 @@ def read_upload_files(upload_lines: DataFrame, uploads: DataFrame) -> DataFrame:
     )
 
 
+def header_records(parsed: DataFrame) -> DataFrame:
+    """The header of every parsed file: upload_id, separator, header."""
+    return parsed.filter(F.col("rec_idx") == 1).select("upload_id", "separator", F.col("fields").alias("header"))
+
+
+def read_upload_files(upload_lines: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Data records of raw files whose logged separator is supported."""
+    return data_records(parse_records(lines_with_separator(upload_lines, uploads)))
+
+
 def headers(upload_lines: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The parsed header of every raw file with a supported separator: upload_id, separator, header."""
-    recs = parse_records(lines_with_separator(upload_lines, uploads))
-    return recs.filter(F.col("rec_idx") == 1).select("upload_id", "separator", F.col("fields").alias("header"))
+    """The parsed header of every raw file with a supported separator."""
+    return header_records(parse_records(lines_with_separator(upload_lines, uploads)))
 
 
 def malformed_records(records: DataFrame, header: DataFrame) -> DataFrame:
