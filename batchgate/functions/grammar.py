@@ -195,13 +195,3 @@ TYPE_NAMES = ("date", "time", "timestamp", "integer", "real", "text", "boolean",
 def conforms(value: Column, type_name: str) -> Column:
     """``is_given_type(value, type_name)`` as a Column (null and '' pass)."""
     return F.call_function("is_given_type", value, F.lit(type_name))
-
-
-def is_real(value: Column) -> Column:
-    """True when a non-null value reads as a real (finite or special)."""
-    return F.call_function("bg_is_real", value)
-
-
-def as_real(value: Column) -> Column:
-    """The value as a double when it reads as a real, else null."""
-    return F.call_function("as_real", value)

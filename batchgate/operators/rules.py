@@ -27,7 +27,9 @@ from pyspark.sql import types as T
 
 from batchgate.config import Destination, Rule
 
-_TRY_CAST_REAL = re.compile(r"try_cast\s*\(\s*([^()]+?)\s+AS\s+(?:double|float|real)\s*\)", re.IGNORECASE)
+# The value may hold calls nested two deep, such as try_cast(trim(lower(height)) AS double).
+_VALUE = r"(?:[^()]|\((?:[^()]|\([^()]*\))*\))+?"
+_TRY_CAST_REAL = re.compile(rf"try_cast\s*\(\s*({_VALUE})\s+AS\s+(?:double|float|real)\s*\)", re.IGNORECASE)
 
 
 def dialect(condition: str) -> str:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from batchgate.functions.grammar import conforms
+from batchgate.operators.rules import dialect
 
 CASES = [
     ("integer", "12", True), ("integer", "-3", True), ("integer", "12m", False), ("integer", "1.5", False),
@@ -37,3 +38,9 @@ def test_sql_function_matches_column_function(spark):
     got = spark.sql("SELECT type_name, value, is_given_type(value, type_name) AS ok FROM grammar_cases").collect()
     expected = {(t, v): e for t, v, e in CASES}
     assert all(r.ok == expected[(r.type_name, r.value)] for r in got)
+
+
+def test_rule_conditions_read_reals_by_the_grammar_whatever_the_value():
+    assert dialect("try_cast(trim(lower(o.height)) AS double) > 3") == "as_real(trim(lower(o.height))) > 3"
+    assert dialect("try_cast(a AS double) < try_cast(b as REAL)") == "as_real(a) < as_real(b)"
+    assert dialect("try_cast(a AS int) = 1") == "try_cast(a AS int) = 1"
