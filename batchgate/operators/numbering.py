@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK = 1 << 16
 
 
-def number_within(df: DataFrame, group: Sequence[str], position: str, name: str = "rank", block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Add ``name`` = 1-based rank of ``position`` (a distinct integer per group) within ``group``."""
+def number_within(df: DataFrame, group: Sequence[str], position: str, name: str = "rank", block: int = DEFAULT_BLOCK, ties: Sequence[str] = ()) -> DataFrame:
+    """Add ``name`` = 1-based rank of the integer ``position`` within ``group``; ``ties`` order equal positions."""
     group = list(group)
     with_block = df.withColumn("_block", F.floor(F.col(position) / F.lit(block)).cast("long"))
     local = with_block.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*group, "_block").orderBy(position))
+        "_local", F.row_number().over(Window.partitionBy(*group, "_block").orderBy(position, *ties))
     )
     sizes = with_block.groupBy(*group, "_block").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
@@ -36,7 +36,14 @@ def number_within(df: DataFrame, group: Sequence[str], position: str, name: str
     )
 
 
-def offsets_by_order(counts: DataFrame, order: Sequence[str], count: str, name: str = "offset", partition: Sequence[str] = ()) -> DataFrame:
-    """Exclusive prefix sum of ``count`` over a small per-batch table, in ``order``."""
-    w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.withColumn(name, F.coalesce(F.sum(count).over(w), F.lit(0)).cast("long"))
+def offsets_by_order(counts: DataFrame, order: str, count: str, name: str = "offset", block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``name`` = the sum of ``count`` over all rows with a smaller ``order`` (a distinct integer)."""
+
+    def before(by: str, value: str, *within: str):
+        rows = Window.partitionBy(*within).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(value).over(rows), F.lit(0))
+
+    blocked = counts.withColumn("_block", F.floor(F.col(order) / block).cast("long"))
+    blocks = blocked.groupBy("_block").agg(F.sum(count).alias("_sum")).select("_block", before("_block", "_sum").alias("_before"))
+    inside = blocked.withColumn("_inside", before(order, count, "_block"))
+    return inside.join(blocks, "_block").withColumn(name, (F.col("_before") + F.col("_inside")).cast("long")).drop("_block", "_before", "_inside")

@@ -8,7 +8,8 @@ uploads of all destinations, never a loop over uploads.
 
 from __future__ import annotations
 
-from functools import cached_property
+import copy
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from batchgate.operators import merge as M
 from batchgate.operators import rules as R
 from batchgate.operators.casting import cast_failures
 from batchgate.operators.staging import by_destination, distinct_records, normalize_cells, stage_columns
+from batchgate.plans.storage import write_table
 from batchgate.session import materialize, new_location
 from batchgate.sources import delimited as D
 from batchgate.sources.tables import TREE_UPLOAD_CELLS, LoadFolder
@@ -32,6 +34,11 @@ LAYOUTS = {
 }
 
 
+def written_counts(rows: DataFrame) -> DataFrame:
+    """Per upload: how many rows it inserted (``_i``) and rewrote (``_u``)."""
+    return rows.groupBy("upload_id").agg(F.count_if(F.col("action") == "I").alias("_i"), F.count_if(F.col("action") == "U").alias("_u"))
+
+
 class LoadRun:
     """Shared derivations for the check and import actions of one folder."""
 
@@ -41,6 +48,20 @@ class LoadRun:
     def __init__(self, spark: SparkSession, folder: str | LoadFolder):
         self.src = folder if isinstance(folder, LoadFolder) else LoadFolder(spark, folder)
         self.spark = self.src.spark
+        self.state: dict[str, DataFrame] = {}
+        self.blocked: dict[int, bool] = {}
+        self.only: DataFrame | None = None
+
+    def at(self, state: dict[str, DataFrame], only: DataFrame, dests: list[Destination], blocked: dict[int, bool] | None = None) -> LoadRun:
+        """This run for the uploads ``only`` of the destinations ``dests``, with some targets in another state.
+
+        ``blocked`` says for some destinations whether their target repeats a key.
+        """
+        run = copy.copy(self)
+        for name in ("target_key_blocked", "gate_facts"):
+            run.__dict__.pop(name, None)
+        run.state, run.only, run.dests, run.blocked = state, only, dests, blocked or {}
+        return run
 
     # -- configuration -------------------------------------------------
     @cached_property
@@ -67,13 +88,18 @@ class LoadRun:
     def upload_lines(self) -> DataFrame:
         return self.src.table("upload_lines")
 
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """The records of raw files, headers included; stored, since headers, data and checks all read them."""
+        return materialize(D.parse_records(D.lines_with_separator(self.upload_lines, self.uploads)))
+
     @cached_property
     def raw_headers(self) -> DataFrame:
-        return D.headers(self.upload_lines, self.uploads)
+        return D.header_records(self.parsed)
 
     @cached_property
     def raw_records(self) -> DataFrame:
-        return D.read_upload_files(self.upload_lines, self.uploads)
+        return D.data_records(self.parsed)
 
     @cached_property
     def malformed(self) -> DataFrame:
@@ -116,8 +142,13 @@ class LoadRun:
         """Normalized records of every upload: pre-split cells and parsed raw files alike."""
         cells = distinct_records(self.src.table("tree_upload_rows"))
         tree = cells.select("upload_id", "row_no", *[F.col(c) if c in TREE_UPLOAD_CELLS else F.lit(None).cast("string").alias(c) for c in ALL_CELLS], F.lit("cells").alias("source"))
+        return normalize_cells(tree, ALL_CELLS).unionByName(self.file_content)
+
+    @cached_property
+    def file_content(self) -> DataFrame:
+        """Normalized records of raw files alone."""
         raw = D.named_cells(self.raw_records, self.raw_headers, ALL_CELLS).withColumn("source", F.lit("file"))
-        return normalize_cells(tree.unionByName(raw), ALL_CELLS)
+        return normalize_cells(raw, ALL_CELLS)
 
     @cached_property
     def staged(self) -> DataFrame:
@@ -187,7 +218,22 @@ class LoadRun:
 
     # -- import gates ----------------------------------------------------
     def target(self, table: str) -> DataFrame:
-        return self.src.target(table)
+        return self.state[table] if table in self.state else self.src.target(table)
+
+    def shared_field(self, table: str) -> str | None:
+        """A field that every lookup of stored rows of ``table`` compares, if no import can make a key repeat there.
+
+        Uploads whose records differ in it cannot affect each other.
+        """
+        dests = self.dests_for(table)
+        keys = {d.duplicate_check_fields for d in dests}
+        if len(keys) != 1:
+            return None
+        key = keys.pop()
+        updates = self.dests_for(table, "update")
+        names = {d.unique_id_field for d in updates} or {key[0]}
+        moves = any((set(key) - names) & set(d.target_fields) for d in updates)
+        return names.pop() if len(names) == 1 and names <= set(key) and not moves else None
 
     @cached_property
     def target_key_blocked(self) -> dict[int, bool]:
@@ -196,6 +242,8 @@ class LoadRun:
         res = {}
         for d in self.dests:
             k = (d.table_name, d.duplicate_check_fields)
+            if d.dest_id in self.blocked:
+                out[k] = self.blocked[d.dest_id]
             if k not in out:
                 out[k] = K.target_key_repeats(self.target(d.table_name), d.duplicate_check_fields).limit(1).count() > 0
             res[d.dest_id] = out[k]
@@ -217,12 +265,17 @@ class LoadRun:
         return out
 
     def staged_of(self, dests) -> DataFrame:
-        return self.staged.filter(F.col("dest_id").isin([d.dest_id for d in dests]))
+        rows = self.staged.filter(F.col("dest_id").isin([d.dest_id for d in dests]))
+        return rows if self.only is None else rows.join(self.only.select("upload_id"), "upload_id", "left_semi")
 
     def keyed_of(self, dests) -> DataFrame:
         """Staged records whose keys and ids are written as the target's text form of them."""
         return self.staged_of(dests)
 
+    def typed_of(self, dests) -> DataFrame:
+        """Staged records with the values that a merge stores."""
+        return self.staged_of(dests)
+
     @cached_property
     def fixed_facts(self) -> DataFrame:
         """Per upload: whether a cast fails, a geometry is of the wrong kind, or a key repeats; the target's rows do not matter."""
@@ -240,7 +293,7 @@ class LoadRun:
 
     def _flagged(self, sides: dict[str, DataFrame | None]) -> DataFrame:
         """Each upload with one flag per name: whether that frame lists it."""
-        base = self.batches().select("upload_id")
+        base = (self.batches() if self.only is None else self.only).select("upload_id")
         for name, side in sides.items():
             if side is None:
                 base = base.withColumn(name, F.lit(False))
@@ -250,68 +303,49 @@ class LoadRun:
 
     @cached_property
     def gate_facts(self) -> DataFrame:
-        """The fixed facts, and whether the target already holds a key or lacks an id."""
+        """Per upload: whether the target already holds one of its keys, or lacks one of its ids."""
 
         def dup(table, dests):
-            parts = []
-            for d in [x for x in dests if x.import_type == "insert"]:
-                parts.append(K.duplicate_ids(self.keyed_of([d]), self.target(table), d.duplicate_check_fields, F.col(d.unique_id_field)))
-            if not parts:
-                return None
-            out = parts[0]
-            for p in parts[1:]:
-                out = out.unionByName(p)
-            return out
+            by_key: dict[tuple, list[Destination]] = {}
+            for d in dests:
+                if d.import_type == "insert":
+                    by_key.setdefault(d.duplicate_check_fields, []).append(d)
+            parts = [K.duplicate_ids(self.keyed_of(ds), self.target(table), key, by_destination(ds, lambda d: F.col(d.unique_id_field))) for key, ds in by_key.items()]
+            return reduce(DataFrame.unionByName, parts) if parts else None
 
         def miss(table, dests):
-            parts = []
-            for d in [x for x in dests if x.import_type == "update"]:
-                parts.append(K.missing_ids(self.keyed_of([d]), self.target(table), d.unique_id_field, F.col(d.unique_id_field)))
-            if not parts:
-                return None
-            out = parts[0]
-            for p in parts[1:]:
-                out = out.unionByName(p)
-            return out
+            by_id: dict[str, list[Destination]] = {}
+            for d in dests:
+                if d.import_type == "update":
+                    by_id.setdefault(d.unique_id_field, []).append(d)
+            parts = [K.missing_ids(self.keyed_of(ds), self.target(table), field, F.col(field)) for field, ds in by_id.items()]
+            return reduce(DataFrame.unionByName, parts) if parts else None
 
         found = {"_dups": self._per_table(dup), "_missing": self._per_table(miss)}
-        flags = self._flagged({n: None if x is None else x.select("upload_id").distinct() for n, x in found.items()})
-        return flags.join(self.fixed_facts, "upload_id")
+        return self._flagged({n: None if x is None else x.select("upload_id").distinct() for n, x in found.items()})
 
     def stamps(self) -> DataFrame:
         return M.stamps_of(self.uploads)
 
-    def written_alone(self, upload_ids: DataFrame) -> DataFrame | None:
-        """Rows each given upload writes when applied alone to its starting target: upload_id, table_name, id, action."""
-
-        def make(table, dests):
-            layout = LAYOUTS[table]
-            parts = []
-            target = self.target(table)
-            for t in ("insert", "update", "upsert"):
-                ds = [d for d in dests if d.import_type == t]
-                if not ds:
-                    continue
-                rec = self.staged_of(ds).join(upload_ids, "upload_id", "left_semi")
-                fn = {"insert": M.insert_rows, "update": M.update_rows, "upsert": M.upsert_rows}[t]
-                rows = fn(rec, target, ds, layout, self.stamps())
-                parts.append(rows.select("upload_id", F.lit(table).alias("table_name"), F.col(layout.primary_key).alias("id"), F.col("import_metadata.action").alias("action")))
-            if not parts:
-                return None
-            out = parts[0]
-            for p in parts[1:]:
-                out = out.unionByName(p)
-            return out
-
-        return self._per_table(make)
-
-    def gate_status(self, checks: DataFrame) -> DataFrame:
-        """Import uploads with the first refusing gate that does not depend on the target's changes."""
+    def written(self, table: str, base_key: int | None = None) -> DataFrame | None:
+        """Rows that each upload writes to ``table`` in its present state: upload_id and the table's columns.
+
+        New rows are numbered from ``base_key`` on, by default the table's largest key.
+        """
+        layout, target, parts = self.layouts[table], self.target(table), []
+        for kind, rows_of in (("insert", M.insert_rows), ("update", M.update_rows), ("upsert", M.upsert_rows)):
+            dests = self.dests_for(table, kind)
+            if dests:
+                base = {} if kind == "update" else {"base_key": base_key}
+                parts.append(rows_of(self.typed_of(dests), target, dests, layout, self.stamps(), **base).select("upload_id", *layout.columns))
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
+    def fixed_status(self, checks: DataFrame) -> DataFrame:
+        """Import uploads with the first refusing gate, and later facts, that no stored row decides."""
         imports = checks.filter(F.col("action") == "import")
-        j = imports.join(self.gate_facts, "upload_id", "left")
+        j = imports.join(self.fixed_facts, "upload_id", "left")
         itype = by_destination(self.dests, lambda d: F.lit(d.import_type))
         bad_config = by_destination(self.dests, lambda d: F.lit(d.import_type in ("insert", "upsert") and not d.key_within_target_fields))
-        key_blocked = by_destination(self.dests, lambda d: F.lit(self.target_key_blocked[d.dest_id]))
 
         def g(c):
             return F.coalesce(F.col(c), F.lit(False))
@@ -322,40 +356,37 @@ class LoadRun:
             .when(F.col("broken_rules") > 0, "rules_failed")
             .when(F.col("login").isNull(), "no_login")
             .when(bad_config, "bad_config")
-            .when(key_blocked, "target_key_not_unique")
         )
         return j.select(
             "upload_id", "dest_id", itype.alias("import_type"), status.alias("fixed_status"),
-            g("_dups").alias("has_duplicates"), g("_missing").alias("has_missing"),
             g("_cast").alias("cast_failed"), g("_wrong_kind").alias("wrong_kind"), g("_batch_key").alias("batch_key_repeats"),
         )
 
-    def judged(self, checks: DataFrame) -> DataFrame:
-        """Import uploads of ``checks`` with their status against this run's targets."""
-        gs = self.gate_status(checks)
+    def judged(self, fixed: DataFrame) -> DataFrame:
+        """Import uploads with the fixed status ``fixed`` and their status against this run's targets."""
+        key_blocked = by_destination(self.dests, lambda d: F.lit(self.target_key_blocked[d.dest_id]))
         status = (
             F.when(F.col("fixed_status").isNotNull(), F.col("fixed_status"))
-            .when((F.col("import_type") == "insert") & F.col("has_duplicates"), "duplicates")
-            .when((F.col("import_type") == "update") & F.col("has_missing"), "missing_ids")
+            .when(key_blocked, "target_key_not_unique")
+            .when((F.col("import_type") == "insert") & F.col("_dups"), "duplicates")
+            .when((F.col("import_type") == "update") & F.col("_missing"), "missing_ids")
             .when(F.col("cast_failed"), "cast_failed")
             .when(F.col("wrong_kind"), "wrong_kind")
             .when((F.col("import_type") != "insert") & F.col("batch_key_repeats"), "batch_key_not_unique")
             .otherwise("imported")
         )
-        return gs.withColumn("status", status)
+        return fixed.join(self.gate_facts, "upload_id", "left").withColumn("status", status).drop("_dups", "_missing")
 
     @cached_property
     def outcomes(self) -> DataFrame:
         """Every import upload judged alone against the starting targets."""
-        judged = self.judged(self.checks)
-        ok = judged.filter(F.col("status") == "imported").select("upload_id")
-        written = self.written_alone(ok)
-        if written is None:
-            counts = ok.select("upload_id", F.lit(0).alias("_i"), F.lit(0).alias("_u"))
+        judged = materialize(self.judged(self.fixed_status(self.checks)))
+        accepted = self.at({}, judged.filter(F.col("status") == "imported"), self.dests)
+        rows = [w.select("upload_id", f"{M.META}.action") for w in map(accepted.written, self.layouts) if w is not None]
+        if rows:
+            counts = written_counts(reduce(DataFrame.unionByName, rows))
         else:
-            counts = written.groupBy("upload_id").agg(
-                F.count(F.when(F.col("action") == "I", 1)).alias("_i"), F.count(F.when(F.col("action") == "U", 1)).alias("_u")
-            )
+            counts = judged.select("upload_id", F.lit(0).alias("_i"), F.lit(0).alias("_u"))
         out = judged.join(counts, "upload_id", "left")
         return out.select(
             "upload_id", "dest_id", "import_type", "status",
@@ -382,7 +413,8 @@ class LoadRun:
 
 def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
     """Raw uploaded files parsed into records of text cells, honouring each upload's separator and quotes."""
-    return LoadRun(spark, folder).raw_records
+    run = LoadRun(spark, folder)
+    return D.read_upload_files(run.upload_lines, run.uploads)
 
 
 def audit_upload_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,8 +429,9 @@ def malformed_upload_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def upload_header_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Raw files grouped by separator and exact header, so each group can be read together."""
-    h = LoadRun(spark, folder).audit.filter(F.col("header").isNotNull()).select("upload_id", "header")
-    log = LoadRun(spark, folder).uploads.select("upload_id", "separator")
+    run = LoadRun(spark, folder)
+    h = run.audit.filter(F.col("header").isNotNull()).select("upload_id", "header")
+    log = run.uploads.select("upload_id", "separator")
     return h.join(log, "upload_id").groupBy("separator", "header").agg(
         F.count(F.lit(1)).alias("n_uploads"), F.array_sort(F.collect_list("upload_id")).alias("upload_ids")
     )
@@ -410,8 +443,7 @@ def check_uploads(spark: SparkSession, folder: str) -> DataFrame:
     The rule report behind the counts is kept as a side table in the work folder.
     """
     run = LoadRun(spark, folder)
-    side = new_location(spark, "check-rule-report")
-    run.report.write.mode("errorifexists").parquet(side)
+    run.report = write_table(run.report, new_location(spark, "check-rule-report"))
     return run.checks.select("upload_id", "dest_id", "status", "n_records", "broken_rules", "rule_errors", "valid")
 
 
@@ -442,9 +474,17 @@ def quarantine_refused_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _footway_files(spark: SparkSession, folder: str) -> LoadRun:
+    """A run over raw footway files that never reads the pre-split tree uploads."""
+    run = LoadRun(spark, folder)
+    run.dests = run.dests_for("footways")
+    run.content = run.file_content
+    return run
+
+
 def footway_rule_report(spark: SparkSession, folder: str) -> DataFrame:
     """Broken and unevaluable rules of clean raw footway files, as the tree rule report gives them."""
-    run = LoadRun(spark, folder)
+    run = _footway_files(spark, folder)
     clean = run.clean_files("footways")
     f = run.failures.join(clean.select("upload_id"), "upload_id", "left_semi")
     return R.rule_report(f, R.applicable_rules_frame(spark, run.applicable), clean)
@@ -452,7 +492,7 @@ def footway_rule_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def footway_key_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Id uniqueness, duplicate and missing-id counts of clean raw footway files against footway_stock."""
-    run = LoadRun(spark, folder)
+    run = _footway_files(spark, folder)
     clean = run.clean_files("footways")
     st = run.file_staged("footways")
     target = run.target("footways")
@@ -464,7 +504,7 @@ def footway_key_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def footway_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Rows each clean raw footway upsert file would write alone to footway_stock."""
-    run = LoadRun(spark, folder)
+    run = _footway_files(spark, folder)
     dests = run.dests_for("footways", "upsert")
     st = run.file_staged("footways").filter(F.col("dest_id").isin([d.dest_id for d in dests]))
     reps = K.repeated_ids(st, F.col("way_ref")).select("upload_id")
@@ -476,7 +516,7 @@ def footway_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def wrong_geometry_kind(spark: SparkSession, folder: str) -> DataFrame:
     """Records whose valid WKT is of another kind than the destination's geometry column accepts."""
     run = LoadRun(spark, folder)
-    wkt_dests = [d for d in run.dests if d.geometry_source == "wkt"]
+    wkt_dests = run.dests = [d for d in run.dests if d.geometry_source == "wkt"]
     ids = [d.dest_id for d in wkt_dests]
     clean_raw = run.audit.filter("ok").select("upload_id")
     foot_dests = [d.dest_id for d in run.dests_for("footways")]

@@ -1,261 +1,198 @@
-"""Ordered replay of the upload log: every import applied in arrival order against the state its predecessors left.
-
-The replay runs in rounds, not one upload at a time.  Each round judges every
-pending import against the current state with the gates of the single-upload
-outcomes, and computes the rows each accepted one would write.  An upload's
-verdict and writes depend on the state only through the business keys and ids
-its records look up, so the round then finds the first pending upload that
-looks up a key or id an earlier accepted upload of the round writes (old or
-new value), with one distributed join.  Every upload before it is committed
-together: its verdict stands, new ids are renumbered by a prefix sum of the
-inserts before it, and the written rows are folded into the state, which is
-checkpointed.  The next round starts at the first upload not committed.
-
-Rounds follow chains of uploads that touch the same keys, so a log of
-independent uploads is replayed in one round, and the worst case (each upload
-depending on the one before) degrades to one round per upload.
+"""Ordered replay of uploads: every import applied in order of arrival against the state its predecessors left.
+
+Uploads are not applied one by one.  Stored rows are only ever looked up by
+keys, so an upload depends on an earlier one only if their records share a
+value of the field that all keys of the table contain.  Each round therefore
+applies all uploads whose earlier relatives are settled, and there are as many
+rounds as the longest chain of related uploads has links; unrelated chains do
+not delay each other.  Where a table's keys have no field in common, or an
+import may change a stored key, its uploads form one chain.
+
+A round reads only the stored rows that some upload can reach, and stores only
+the rows it wrote.  New rows carry provisional ids that name their upload; they
+become consecutive in order of arrival once at the end.
+
+Every step is a table under the replay's location, written whole or not at
+all.  Run again on the same location, a stopped replay goes on with the first
+missing table, and applies nothing twice.
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchgate.functions.times import micros
 from batchgate.operators import merge as M
-from batchgate.operators.keys import coalesced_key, no_null_part
-from batchgate.operators.numbering import offsets_by_order
-from batchgate.plans.loads import LAYOUTS, LoadRun
-from batchgate.plans.storage import write_table
-from batchgate.session import materialize, new_location, work_dir
+from batchgate.operators.numbering import number_within, offsets_by_order
+from batchgate.operators.ordering import earliest_rounds
+from batchgate.plans.loads import LoadRun, written_counts
+from batchgate.plans.storage import stored
+from batchgate.session import work_dir
 from batchgate.sources.tables import TARGETS
 
-# Derivations of a LoadRun that do not depend on the targets' state.
-_STATELESS = ("dests", "uploads", "lookups", "applicable", "upload_lines", "raw_headers", "raw_records", "malformed", "audit", "content", "staged", "failures", "report", "checks", "fixed_facts")
-
-
-class StateRun(LoadRun):
-    """A LoadRun whose targets are the replay's current state; state-free parts are shared."""
-
-    def __init__(self, base: LoadRun, state: dict[str, DataFrame]):
-        super().__init__(base.spark, base.src)
-        for name in _STATELESS:
-            if name in base.__dict__:
-                self.__dict__[name] = base.__dict__[name]
-        self.state = state
-
-    def target(self, table: str) -> DataFrame:
-        return self.state[table]
-
-
-@dataclass
-class ReplayResult:
-    trees: DataFrame
-    footways: DataFrame
-    outcomes: DataFrame
-    affected: DataFrame
-    rounds: int
-
-
-def _key_sigs(run: LoadRun, table: str) -> dict[str, tuple[str, ...]]:
-    """The field lists through which uploads of ``table`` look rows up, by name."""
-    sigs = {}
-    for d in run.dests_for(table):
-        for fields in (tuple(d.duplicate_check_fields), (d.unique_id_field,)):
-            sigs[",".join(fields)] = fields
-    return sigs
-
-
-def _key_values(rows: DataFrame, table: str, sigs: dict[str, tuple[str, ...]], extra: list[str]) -> DataFrame:
-    """(table_name, sig, value, *extra) for every row and field list; null reads as '' as in the duplicate gate."""
-    parts = []
-    for name, fields in sigs.items():
-        if not all(f in rows.columns for f in fields):
-            continue
-        v = F.array(*coalesced_key(fields))
-        parts.append(rows.select(F.lit(table).alias("table_name"), F.lit(name).alias("sig"), v.alias("value"), *extra))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _reads(run: StateRun, pending: DataFrame) -> DataFrame:
-    """Keys and ids each pending upload looks up: (table_name, sig, value, seq).
-
-    Inserts pass the duplicate gate, in which null matches null; updates and
-    upserts look up only values without a null part.
-    """
-    parts = []
-    for table in TARGETS:
-        for d in run.dests_for(table):
-            fields = tuple(d.duplicate_check_fields) if d.import_type in ("insert", "upsert") else (d.unique_id_field,)
-            rec = run.staged_of([d]).join(pending, "upload_id")
-            v = F.array(*coalesced_key(fields))
-            if d.import_type != "insert":
-                rec = rec.filter(no_null_part(F.array(*[F.col(f).cast("string") for f in fields])))
-            parts.append(rec.select(F.lit(table).alias("table_name"), F.lit(",".join(fields)).alias("sig"), v.alias("value"), "seq"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _writes(run: StateRun, accepted: DataFrame, seq: DataFrame) -> dict[str, DataFrame]:
-    """Rows each accepted upload writes to each table, new ids renumbered in replay order."""
-    out = {}
-    stamps = run.stamps()
-    for table in TARGETS:
-        layout = LAYOUTS[table]
-        target = run.target(table)
-        base_key = M.max_key(target, layout)
-        parts = []
-        for t, fn in (("insert", M.insert_rows), ("update", M.update_rows), ("upsert", M.upsert_rows)):
-            ds = run.dests_for(table, t)
-            if not ds:
-                continue
-            rec = run.staged_of(ds).join(accepted, "upload_id", "left_semi")
-            rows = fn(rec, target, ds, layout, stamps) if t == "update" else fn(rec, target, ds, layout, stamps, base_key=base_key)
-            parts.append(rows.select("upload_id", *layout.columns))
-        if not parts:
-            continue
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        rows = rows.join(seq, "upload_id")
-        inserts = rows.filter(F.col("import_metadata.action") == "I").groupBy("upload_id", "seq").agg(F.count(F.lit(1)).alias("_n"))
-        offsets = offsets_by_order(inserts, ["seq"], "_n", "_offset").select("upload_id", "_offset")
-        is_insert = F.col("import_metadata.action") == "I"
-        new_id = F.when(is_insert, F.col(layout.primary_key) + F.coalesce(F.col("_offset"), F.lit(0))).otherwise(F.col(layout.primary_key))
-        rows = rows.join(offsets, "upload_id", "left").withColumn(layout.primary_key, new_id.cast("long")).drop("_offset")
-        out[table] = rows
-    return out
-
-
-def _first_conflict(run: StateRun, pending: DataFrame, writes: dict[str, DataFrame]) -> DataFrame:
-    """One row, ``cut``: the first pending seq whose lookups an earlier accepted upload's writes may change."""
-    written_keys, cuts = [], []
-    for table, rows in writes.items():
-        sigs = _key_sigs(run, table)
-        layout = LAYOUTS[table]
-        rewrites = rows.filter(F.col("import_metadata.action") == "U")
-        old_rows = rewrites.select("seq", layout.primary_key).join(run.target(table), layout.primary_key)
-        written_keys += [_key_values(rows, table, sigs, ["seq"]), _key_values(old_rows, table, sigs, ["seq"])]
-        # A rewrite that changes a business key may create a repeated key, which gates every later upload.
-        keyed = list(dict.fromkeys(f for d in run.dests_for(table) for f in d.duplicate_check_fields))
-        if keyed:
-            old = run.target(table).select(layout.primary_key, *[F.col(f).alias(f"_old_{f}") for f in keyed])
-            moved = F.lit(False)
-            for f in keyed:
-                moved = moved | ~F.col(f).cast("string").eqNullSafe(F.col(f"_old_{f}").cast("string"))
-            cuts.append(rewrites.join(old, layout.primary_key).filter(moved).select((F.col("seq") + 1).alias("cut")))
-    if written_keys:
-        w = written_keys[0]
-        for p in written_keys[1:]:
-            w = w.unionByName(p)
-        w = w.groupBy("table_name", "sig", "value").agg(F.min("seq").alias("w_seq"))
-        hits = _reads(run, pending).join(w, ["table_name", "sig", "value"]).filter(F.col("seq") > F.col("w_seq"))
-        cuts.append(hits.select(F.col("seq").alias("cut")))
-    out = pending.agg((F.max("seq") + 1).alias("cut"))
-    for c in cuts:
-        out = out.unionByName(c)
-    return out.agg(F.min("cut").alias("cut"))
-
-
-OUTCOME_SCHEMA = "upload_id string, seq bigint, dest_id int, status string, inserted bigint, updated bigint"
-AFFECTED_SCHEMA = "upload_id string, table_name string, id bigint, action string"
-
-
-def _committed_rounds(spark: SparkSession, location: str) -> list[str]:
-    """Folders of the rounds committed under ``location`` (those with a progress marker), in order."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(location)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    names = sorted(st.getPath().getName() for st in fs.listStatus(root) if st.getPath().getName().startswith("round="))
-    return [f"{location}/{n}" for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{location}/{n}/progress"))]
-
-
-def replay(
-    spark: SparkSession, folder: str, max_per_round: int | None = None, location: str | None = None, stop_after: int | None = None
-) -> ReplayResult:
-    """Replay every import upload of the log in arrival order; results are written under ``location``.
-
-    Each attempt at a round writes the state, its outcomes and written keys, and
-    last a progress marker, to a folder of its own; only folders with a marker
-    count, so a stop between two writes costs that one round.  Run again with the same
-    ``location``, the replay resumes after the last committed round, so no
-    upload is applied twice.  ``max_per_round`` caps how many uploads one
-    round may commit; 1 applies them strictly one at a time, the plain
-    definition of the replay.  ``stop_after`` stops after that many rounds of
-    this run, leaving the rest for a later run.
-    """
-    location = (location or new_location(spark, "replay")).rstrip("/")
-    base = LoadRun(spark, folder)
-    imports = base.uploads.filter(F.col("action") == "import").select("upload_id", "received_at")
-    seq = materialize(
-        imports.select("upload_id", F.row_number().over(Window.orderBy("received_at", "upload_id")).cast("long").alias("seq"))
-    )
-    n = seq.count()
-    done_rounds = _committed_rounds(spark, location)
-    if done_rounds:
-        last = done_rounds[-1]
-        state = {t: spark.read.parquet(f"{last}/{TARGETS[t].stored_as}") for t in TARGETS}
-        next_seq = spark.read.parquet(f"{last}/progress").first()["next_seq"]
-    else:
-        state = {t: base.src.target(t) for t in TARGETS}
-        next_seq = 1
-    rounds = len(done_rounds)
-    last_round = None if stop_after is None else rounds + stop_after
-    if next_seq <= n:
-        base.staged
-        base.checks
-        base.fixed_facts
-    while next_seq <= n and (last_round is None or rounds < last_round):
-        rounds += 1
-        here = f"{location}/round={rounds:06d}-{uuid.uuid4().hex}"
-        run = StateRun(base, state)
-        pending = seq.filter(F.col("seq") >= next_seq)
-        judged = run.judged(base.checks.join(pending, "upload_id", "left_semi")).join(pending, "upload_id")
-        judged = materialize(judged)
-        accepted = judged.filter(F.col("status") == "imported").select("upload_id")
-        writes = {t: materialize(w) for t, w in _writes(run, accepted, seq).items()}
-        cut = _first_conflict(run, pending, writes).first()["cut"]
-        if max_per_round is not None:
-            cut = min(cut, next_seq + max_per_round)
-        counts, affected = [], []
-        new_state = dict(state)
-        for table, rows in writes.items():
-            done = rows.filter(F.col("seq") < cut)
-            layout = LAYOUTS[table]
-            new_state[table] = M.apply_written(state[table], done, layout)
-            counts.append(done.select("upload_id", F.col("import_metadata.action").alias("action")))
-            affected.append(done.select("upload_id", F.lit(table).alias("table_name"), F.col(layout.primary_key).alias("id"), F.col("import_metadata.action").alias("action")))
-        c = counts[0]
-        for p in counts[1:]:
-            c = c.unionByName(p)
-        c = c.groupBy("upload_id").agg(
-            F.count(F.when(F.col("action") == "I", 1)).alias("_i"), F.count(F.when(F.col("action") == "U", 1)).alias("_u")
-        )
-        outcome = judged.filter(F.col("seq") < cut).join(c, "upload_id", "left").select(
-            "upload_id", "seq", F.col("dest_id").cast("int"), "status",
+#: Bits of a new row's provisional id that hold its rank within its upload.
+RANK_BITS = 32
+#: Microseconds of the log that are numbered together.
+HOUR = 3_600_000_000
+
+
+class Replay:
+    """The imports of ``run`` applied in order of arrival, with every step stored under ``location``."""
+
+    def __init__(self, run: LoadRun, location: str):
+        self.run, self.spark, self.location = run, run.spark, location.rstrip("/")
+        self._written: dict[str, DataFrame | None] = {}
+
+    def _stored(self, name: str, make) -> DataFrame:
+        return stored(self.spark, f"{self.location}/{name}", make)
+
+    @cached_property
+    def plan(self) -> DataFrame:
+        """Each import upload: its place in order of arrival, what no stored row decides, and its round (null: refused before)."""
+        return self._stored("plan", self._plan)
+
+    def _plan(self) -> DataFrame:
+        run = self.run
+        imports = run.uploads.where("action = 'import'").select("upload_id", micros(F.col("received_at")).alias("_at"))
+        seq = number_within(imports, [], "_at", "seq", HOUR, ties=["upload_id"]).drop("_at")
+        fixed = self._stored("fixed", lambda: run.fixed_status(run.checks).join(seq, "upload_id"))
+        writes = ~F.col("cast_failed") & ~F.col("wrong_kind") & ~F.col("batch_key_repeats")
+        open_uploads = fixed.where("fixed_status is null").select("upload_id", "seq", writes.alias("writes"))
+
+        def keys(table, dests):
+            field = run.shared_field(table)
+            key = F.lit("") if field is None else F.coalesce(F.col(field).cast("string"), F.lit(""))
+            return run.keyed_of(dests).select("upload_id", F.lit(table).alias("table_name"), key.alias("key"))
+
+        ids = run._per_table(keys).distinct().join(open_uploads, "upload_id")
+        rounds = earliest_rounds(ids.select("seq", "table_name", "key", "writes")).select("seq", "round")
+        return fixed.join(rounds, "seq", "left").withColumn("round", F.when(F.col("fixed_status").isNull(), F.coalesce("round", F.lit(1))))
+
+    def _open(self, table: str) -> DataFrame:
+        return self.plan.where(F.col("dest_id").isin([d.dest_id for d in self.run.dests_for(table)]) & F.col("round").isNotNull())
+
+    def _dests(self, table: str) -> dict[int, set[int]]:
+        """The destinations of each round's uploads."""
+        found: dict[int, set[int]] = {}
+        for row in self._open(table).select("round", "dest_id").distinct().collect():
+            found.setdefault(row["round"], set()).add(row["dest_id"])
+        return found
+
+    def rounds(self, table: str) -> int:
+        """Rounds that ``table`` needs."""
+        return max(self._dests(table), default=0)
+
+    def _reachable(self, table: str) -> DataFrame:
+        """The stored rows that an upload can look up."""
+        start, field = self.run.target(table), self.run.shared_field(table)
+        if field is None:
+            return start
+
+        def value(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("_key", F.coalesce(F.col(field).cast("string"), F.lit("")))
+
+        sought = value(self.run.keyed_of(self.run.dests_for(table))).select("_key").distinct()
+        return value(start).join(sought, "_key", "left_semi").drop("_key")
+
+    def written(self, table: str) -> DataFrame | None:
+        """All rows written to ``table``, with their upload's ``seq``, the round, and provisional ids for new rows."""
+        if table not in self._written:
+            self._written[table] = self._apply(table)
+        return self._written[table]
+
+    def _apply(self, table: str) -> DataFrame | None:
+        run, layout, used = self.run, self.run.layouts[table], self._dests(table)
+        if not used:
+            return None
+        base_key = M.max_key(run.target(table), layout)
+        start = self._stored(f"{table}-reachable", lambda: self._reachable(table))
+        blocked = None
+        if run.shared_field(table) is not None:  # no import makes a key repeat, so the start decides for all rounds
+            blocked = run.target_key_blocked
+        key, new = F.col(layout.primary_key), F.col(f"{M.META}.action") == "I"
+        state, parts = start, []
+        for n in sorted(used):
+            dests = [d for d in run.dests if d.dest_id in used[n]]
+            ready = self._open(table).where(F.col("round") == n)
+
+            def verdicts(state=state, ready=ready, dests=dests):
+                return run.at({table: state}, ready, dests, blocked).judged(ready).select("upload_id", "status")
+
+            accepted = self._stored(f"{table}-verdicts/round-{n:06d}", verdicts).where("status = 'imported'")
+
+            def rows(state=state, ready=ready, accepted=accepted, dests=dests, n=n):
+                out = run.at({table: state}, accepted, dests).written(table, base_key).join(ready.select("upload_id", "seq"), "upload_id")
+                provisional = F.when(new, key + F.shiftleft("seq", RANK_BITS)).otherwise(key)
+                return out.withColumn(layout.primary_key, provisional).withColumn("_round", F.lit(n))
+
+            parts.append(self._stored(f"{table}-written/round-{n:06d}", rows))
+            state = self._with_written(start, reduce(DataFrame.unionByName, parts), layout)
+        return reduce(DataFrame.unionByName, parts)
+
+    @staticmethod
+    def _with_written(start: DataFrame, written: DataFrame, layout: M.Layout) -> DataFrame:
+        """``start`` with each written row as its last round left it."""
+        newest = written.groupBy(layout.primary_key).agg(F.max_by(F.struct(*layout.columns), "_round").alias("_row"))
+        kept = start.join(written.select(layout.primary_key), layout.primary_key, "left_anti").select(*layout.columns)
+        return kept.unionByName(newest.select("_row.*"))
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """Each import upload's place, status and numbers of written rows."""
+        return self._stored("outcomes", self._outcomes)
+
+    def _outcomes(self) -> DataFrame:
+        written = {t: w for t in self.run.layouts if (w := self.written(t)) is not None}
+        out = self.plan.select("upload_id", "seq", F.col("dest_id").cast("int"), "fixed_status")
+        if written:
+            verdicts = [self.spark.read.parquet(f"{self.location}/{t}-verdicts/round-*") for t in written]
+            counts = written_counts(reduce(DataFrame.unionByName, [w.select("upload_id", f"{M.META}.action") for w in written.values()]))
+            out = out.join(reduce(DataFrame.unionByName, verdicts), "upload_id", "left").join(counts, "upload_id", "left")
+        else:
+            out = out.select("*", F.lit(None).cast("string").alias("status"), F.lit(0).alias("_i"), F.lit(0).alias("_u"))
+        return out.select(
+            "upload_id", "seq", "dest_id", F.coalesce("fixed_status", "status").alias("status"),
             F.coalesce("_i", F.lit(0)).cast("long").alias("inserted"), F.coalesce("_u", F.lit(0)).cast("long").alias("updated"),
         )
-        aff = affected[0]
-        for p in affected[1:]:
-            aff = aff.unionByName(p)
-        state = {t: write_table(new_state[t], f"{here}/{TARGETS[t].stored_as}") for t in TARGETS}
-        write_table(outcome, f"{here}/outcomes")
-        write_table(aff, f"{here}/affected")
-        write_table(spark.createDataFrame([(int(cut),)], "next_seq long"), f"{here}/progress")
-        next_seq = cut
-    folders = _committed_rounds(spark, location)
-    outcomes = spark.read.schema(OUTCOME_SCHEMA).parquet(*[f"{r}/outcomes" for r in folders]) if folders else spark.createDataFrame([], OUTCOME_SCHEMA)
-    affected_all = spark.read.schema(AFFECTED_SCHEMA).parquet(*[f"{r}/affected" for r in folders]) if folders else spark.createDataFrame([], AFFECTED_SCHEMA)
-    return ReplayResult(trees=state["trees"], footways=state["footways"], outcomes=outcomes, affected=affected_all, rounds=rounds)
+
+    def _numbered(self, rows: DataFrame, table: str) -> DataFrame:
+        """``rows`` with provisional ids made consecutive in order of arrival."""
+        layout = self.run.layouts[table]
+        base_key = M.max_key(self.run.target(table), layout)
+        inserts = self.written(table).where(f"{M.META}.action = 'I'").groupBy(F.col("seq").alias("_by")).agg(F.count("*").alias("_n"))
+        offsets = offsets_by_order(inserts, "_by", "_n", "_offset").drop("_n")
+        key = F.col(layout.primary_key)
+        beyond = key - base_key
+        rank = beyond.bitwiseAND(F.lit((1 << RANK_BITS) - 1))
+        by = F.when(beyond > 0, F.shiftright(beyond, RANK_BITS))
+        joined = rows.withColumn("_by", by).join(offsets, "_by", "left")
+        return joined.withColumn(layout.primary_key, F.when(beyond > 0, base_key + F.col("_offset") + rank).otherwise(key)).drop("_by", "_offset")
+
+    def table(self, table: str) -> DataFrame:
+        """The rows of ``table`` after the last upload."""
+        return self._stored(table, lambda: self._final(table))
+
+    def _final(self, table: str) -> DataFrame:
+        start, written, layout = self.run.target(table), self.written(table), self.run.layouts[table]
+        if written is None:
+            return start
+        return self._numbered(self._with_written(start, written, layout), table).select(*layout.columns)
+
+    @cached_property
+    def affected(self) -> DataFrame:
+        """Each row that an upload inserted (I) or rewrote (U): upload_id, table_name, id, action."""
+        return self._stored("affected", self._affected)
+
+    def _affected(self) -> DataFrame:
+        parts = [self.spark.createDataFrame([], "upload_id string, table_name string, id long, action string")]
+        for table, layout in self.run.layouts.items():
+            if self.written(table) is not None:
+                rows = self._numbered(self.written(table), table)
+                parts.append(rows.select("upload_id", F.lit(table).alias("table_name"), F.col(layout.primary_key).alias("id"), f"{M.META}.action"))
+        return reduce(DataFrame.unionByName, parts)
 
 
 def _version(spark: SparkSession, folder: str) -> str:
@@ -270,23 +207,23 @@ def _version(spark: SparkSession, folder: str) -> str:
     return f"{total:016x}"
 
 
-def replayed(spark: SparkSession, folder: str) -> ReplayResult:
+def replayed(spark: SparkSession, folder: str) -> Replay:
     """The replay of ``folder``'s present files, stored in the work folder.
 
     A finished replay is read from its tables, a stopped one goes on where it
     stopped, and changed input files begin a new one.
     """
-    return replay(spark, folder, location=f"{work_dir(spark).rstrip('/')}/replay-{_version(spark, folder)}")
+    return Replay(LoadRun(spark, folder), f"{work_dir(spark).rstrip('/')}/replay-{_version(spark, folder)}")
 
 
 def replay_upload_log(spark: SparkSession, folder: str) -> DataFrame:
     """Stored trees after every import upload was applied in arrival order."""
-    return replayed(spark, folder).trees
+    return replayed(spark, folder).table("trees")
 
 
 def import_footway_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stored footways after every import upload, raw footway files included, was applied in arrival order."""
-    return replayed(spark, folder).footways
+    return replayed(spark, folder).table("footways")
 
 
 def replay_upload_outcomes(spark: SparkSession, folder: str) -> DataFrame:

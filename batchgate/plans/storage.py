@@ -9,6 +9,7 @@ the whole table or nothing.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +32,12 @@ def _qualified(spark: SparkSession, location: str) -> str:
 def write_table(df: DataFrame, location: str) -> DataFrame:
     """Write ``df`` as Parquet at the new ``location``, all or nothing, and return it read back.
 
-    Refused when ``location`` exists, or when it is one of the files ``df``
-    reads or lies inside or around one of them.
+    Refused when ``location`` exists, or lies inside or around a folder that ``df`` reads.
     """
     spark = df.sparkSession
     dest = _qualified(spark, location)
-    for src in df.inputFiles():
-        s = _qualified(spark, src)
+    for folder in {file.rpartition("/")[0] for file in df.inputFiles()}:
+        s = _qualified(spark, folder)
         if s == dest or s.startswith(dest + "/") or dest.startswith(s + "/"):
             raise ValueError(f"refusing to write {location}: the data being written is read from there")
     path, fs = _hadoop_path(spark, dest)
@@ -51,6 +51,15 @@ def write_table(df: DataFrame, location: str) -> DataFrame:
     return spark.read.parquet(dest)
 
 
+def stored(spark: SparkSession, location: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``location``, which ``make`` gives if it is not there yet.
+
+    A job that keeps each of its steps this way goes on, after a stop, with the first step it had not finished.
+    """
+    path, fs = _hadoop_path(spark, location)
+    return spark.read.parquet(location) if fs.exists(path) else write_table(make(), location)
+
+
 def write_tree_stock(spark: SparkSession, folder: str) -> DataFrame:
     """tree_stock stored at a new location of the work folder and read back unchanged."""
     stock = LoadFolder(spark, folder).target("trees")

@@ -5,38 +5,27 @@ stored table itself gives the columns and their types.  ``lamp_files`` holds
 whole files.  They are judged and applied in order of arrival, each against the
 state that its predecessors left.
 
-Only files that share a key depend on each other.  Every round therefore
-applies all files whose earlier relatives are settled, so there are as many
-rounds as the longest chain of related files has links.  A round stores only
-the rows that it wrote.  Its new rows get ids that name their file, and become
-consecutive in order of arrival once at the end.
+The replay of :mod:`batchgate.plans.replay` applies them.
 """
 
 from __future__ import annotations
 
-import copy
-from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from batchgate.config import SEPARATORS, Destination, Rule, load_destinations, load_rules
+from batchgate.config import Destination, Rule, load_destinations, load_rules
 from batchgate.operators import merge as M
 from batchgate.operators.casting import cast_value
-from batchgate.operators.keys import coalesced_key
-from batchgate.operators.numbering import offsets_by_order
 from batchgate.operators.staging import normalize_cells
 from batchgate.plans.loads import LoadRun
-from batchgate.plans.storage import write_table
-from batchgate.session import materialize, new_location
+from batchgate.plans.replay import Replay
+from batchgate.session import new_location
 from batchgate.sources import delimited as D
 from batchgate.sources.tables import LoadFolder
 
-#: Bits of a new row's provisional id that hold its rank within its file.
-RANK_BITS = 32
-
 
 class FileFolder(LoadFolder):
     """A folder whose uploads are whole delimited files."""
@@ -66,11 +55,9 @@ class FileRun(LoadRun):
     def __init__(self, spark: SparkSession, folder: str, table: str):
         super().__init__(spark, FileFolder(spark, folder))
         self.table_name = table
-        self.state = self.src.target(table)
-        self.only: DataFrame | None = None
         first = self.dests[0]
         fixed = (first.primary_key, first.geometry_column, M.META)
-        self.types = {f.name: f.dataType for f in self.state.schema if f.name not in fixed}
+        self.types = {f.name: f.dataType for f in self.target(table).schema if f.name not in fixed}
         names = tuple(self.types)
         self.layouts = {table: M.Layout(*fixed[:2], names, tuple(t.simpleString() for t in self.types.values()))}
         self.cells = tuple(dict.fromkeys(["longitude", "latitude", "wkt", *names, *(c for d in self.dests for c in d.staged_columns)]))
@@ -79,34 +66,11 @@ class FileRun(LoadRun):
     def dests(self) -> list[Destination]:
         return [d for d in self.src.destinations if d.table_name == self.table_name]
 
-    def at(self, state: DataFrame, only: DataFrame) -> FileRun:
-        """This run with the target in another state, for the uploads ``only``."""
-        run = copy.copy(self)
-        run.__dict__.pop("gate_facts", None)
-        run.state, run.only = state, only
-        return run
-
-    def target(self, table: str) -> DataFrame:
-        return self.state
-
     @cached_property
     def upload_lines(self) -> DataFrame:
         lines = self.src.table("lamp_files").select("upload_id", F.posexplode(F.split("content", "\n")).alias("_at", "line"))
         return lines.select("upload_id", (F.col("_at") + 1).cast("long").alias("line_no"), "line")
 
-    @cached_property
-    def _parsed(self) -> DataFrame:
-        files = self.uploads.where(F.col("separator").isin(list(SEPARATORS))).select("upload_id", "separator")
-        return materialize(D.parse_records(self.upload_lines.join(files, "upload_id")))
-
-    @cached_property
-    def raw_headers(self) -> DataFrame:
-        return D.header_records(self._parsed)
-
-    @cached_property
-    def raw_records(self) -> DataFrame:
-        return D.data_records(self._parsed)
-
     @cached_property
     def content(self) -> DataFrame:
         return normalize_cells(D.named_cells(self.raw_records, self.raw_headers, self.cells), self.cells)
@@ -116,8 +80,6 @@ class FileRun(LoadRun):
 
     def _with(self, dests, value_of) -> DataFrame:
         rows = self.staged_of(dests)
-        if self.only is not None:
-            rows = rows.join(self.only.select("upload_id"), "upload_id", "left_semi")
         return rows.select(*[value_of(c).alias(c) if c in self.types else F.col(c) for c in rows.columns if c != "_cast"])
 
     def keyed_of(self, dests) -> DataFrame:
@@ -129,95 +91,21 @@ class FileRun(LoadRun):
 
         return self._with(dests, text)
 
-    def written(self, seq: DataFrame, base_key: int) -> DataFrame:
-        """Rows that the run's uploads write, with provisional ids for the new ones."""
-        layout, parts = self.layouts[self.table_name], []
-        for kind, rows_of in (("insert", M.insert_rows), ("update", M.update_rows), ("upsert", M.upsert_rows)):
-            dests = self.dests_for(import_type=kind)
-            if dests:
-                records = self._with(dests, lambda c: F.col(f"_cast.{c}"))
-                known = {} if kind == "update" else {"base_key": base_key}
-                parts.append(rows_of(records, self.state, dests, layout, self.stamps(), **known).select("upload_id", *layout.columns))
-        key, new = F.col(layout.primary_key), F.col(f"{M.META}.action") == "I"
-        rows = reduce(DataFrame.unionByName, parts).join(seq, "upload_id")
-        return rows.withColumn(layout.primary_key, F.when(new, key + F.shiftleft("seq", RANK_BITS)).otherwise(key))
-
-
-@dataclass
-class Imported:
-    rows: DataFrame
-    outcomes: DataFrame
-    rounds: int
-
-
-def _waits(run: FileRun, open_files: DataFrame) -> DataFrame:
-    """(``seq``, ``after``): each open file and, per key, the last file before it that may write a row with that key."""
-    fields = {f for d in run.dests for f in (d.duplicate_check_fields, (d.unique_id_field,))}
-    if len(fields) != 1:
-        raise ValueError(f"the destinations of {run.table_name} must share one key, not {sorted(fields)}")
-    keys = run.keyed_of(run.dests).select("upload_id", F.array(*coalesced_key(fields.pop())).alias("_key")).distinct()
-    before = Window.partitionBy("_key").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    last = F.max(F.when(F.col("writes"), F.col("seq"))).over(before)
-    return keys.join(open_files, "upload_id").select("seq", last.alias("after")).where("after is not null").distinct()
-
-
-def import_files(spark: SparkSession, folder: str, table: str) -> Imported:
-    """Apply all files for ``table`` in order of arrival; the new table and one outcome per file are written to new locations.
-
-    A refused file changes nothing.  Destinations of the table must share one
-    key, which is also their id.
+    def typed_of(self, dests) -> DataFrame:
+        return self._with(dests, lambda c: F.col(f"_cast.{c}"))
+
+
+def import_files(spark: SparkSession, folder: str, table: str, location: str | None = None) -> Replay:
+    """All files for ``table`` applied in order of arrival; a refused file changes nothing.
+
+    Every step is stored under ``location`` (by default a new one); given again, a stopped import goes on there.
     """
-    run = FileRun(spark, folder, table)
-    layout, start = run.layouts[table], run.state
-    base_key = M.max_key(start, layout)
-    order = Window.orderBy("received_at", "upload_id")
-    seq = materialize(run.uploads.select("upload_id", F.row_number().over(order).cast("long").alias("seq")))
-    run.target_key_blocked  # no import makes a key repeat, so the start decides for all rounds
-    fixed = run.gate_status(run.checks).join(seq, "upload_id")
-    fixed = materialize(fixed.select("upload_id", "seq", "dest_id", "fixed_status", (~F.col("cast_failed") & ~F.col("wrong_kind") & ~F.col("batch_key_repeats")).alias("writes")))
-    pending = fixed.where("fixed_status is null").select("upload_id", "seq", "writes")
-    waits = materialize(_waits(run, pending))
-    place = new_location(spark, f"import-{table}")
-    state, written, judged, rounds = start, None, [], 0
-    while pending.limit(1).count():
-        rounds += 1
-        held = waits.join(pending.select(F.col("seq").alias("after")), "after", "left_semi")
-        ready = materialize(pending.join(held, "seq", "left_anti"))
-        now = run.at(state, ready)
-        verdict = materialize(now.judged(run.checks.join(ready, "upload_id", "left_semi")).select("upload_id", "status"))
-        judged.append(verdict)
-        accepted = verdict.where("status = 'imported'").select("upload_id")
-        rows = run.at(state, accepted).written(seq, base_key).withColumn("_round", F.lit(rounds))
-        rows.write.parquet(f"{place}/written/round={rounds:06d}")
-        written = spark.read.schema(rows.schema).parquet(*[f"{place}/written/round={r:06d}" for r in range(1, rounds + 1)])
-        newest = written.groupBy(layout.primary_key).agg(F.max_by(F.struct(*layout.columns), "_round").alias("_row"))
-        state = start.join(written.select(layout.primary_key), layout.primary_key, "left_anti").select(*layout.columns).unionByName(newest.select("_row.*"))
-        pending = materialize(pending.join(ready, "seq", "left_anti"))
-
-    status = reduce(DataFrame.unionByName, judged) if judged else fixed.limit(0).select("upload_id", F.col("fixed_status").alias("status"))
-    outcomes = fixed.join(status, "upload_id", "left").withColumn("status", F.coalesce("fixed_status", "status"))
-    if written is None:
-        counts = outcomes.select("upload_id", F.lit(0).alias("_i"), F.lit(0).alias("_u"))
-    else:
-        action = F.col(f"{M.META}.action")
-        counts = written.groupBy("upload_id").agg(F.count_if(action == "I").alias("_i"), F.count_if(action == "U").alias("_u"))
-    outcomes = outcomes.join(counts, "upload_id", "left").select(
-        "upload_id", "seq", "dest_id", "status",
-        F.coalesce("_i", F.lit(0)).cast("long").alias("inserted"), F.coalesce("_u", F.lit(0)).cast("long").alias("updated"),
-    )
-    outcomes = write_table(outcomes, f"{place}/outcomes")
-    offsets = offsets_by_order(outcomes.where("inserted > 0").select("seq", "inserted"), ["seq"], "inserted", "_offset").drop("inserted")
-    key = F.col(layout.primary_key)
-    beyond = key - base_key
-    rank = beyond.bitwiseAND(F.lit((1 << RANK_BITS) - 1))
-    numbered = state.withColumn("seq", F.when(beyond > 0, F.shiftright(beyond, RANK_BITS))).join(offsets, "seq", "left")
-    final = numbered.withColumn(layout.primary_key, F.when(beyond > 0, base_key + F.col("_offset") + rank).otherwise(key))
-    return Imported(write_table(final.select(*layout.columns), f"{place}/rows"), outcomes, rounds)
+    return Replay(FileRun(spark, folder, table), location or new_location(spark, f"import-{table}"))
 
 
 def import_typed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The stored street lamps after every file was imported in order of arrival."""
-    return import_files(spark, folder, "lamps").rows
+    return import_files(spark, folder, "lamps").table("lamps")
 
 
 def typed_cast_failures(spark: SparkSession, folder: str) -> DataFrame:

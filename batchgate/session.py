@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from batchgate.functions.grammar import register_sql_functions
 
@@ -63,13 +63,13 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and read it back with a short lineage.
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet to the shared work folder and read it back.
 
     Used for intermediates that several later steps read: the plan of each
-    reader starts from the written files instead of recomputing (and
-    re-optimizing) the whole upstream plan, and a lost executor costs a
-    re-read, not a recompute.
+    reader starts from the written files and reads only the columns it needs,
+    and a lost executor costs a re-read, not a recompute.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    location = new_location(df.sparkSession, "step")
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)

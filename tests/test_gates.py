@@ -27,7 +27,7 @@ TREES = {
     "u10": (6, "ann", [(*HERE, "Tilia", "5", None, "e5", None)], ("rule_error", 0, 0)),
     "u11": (1, None, [(*HERE, "Tilia", "5", None, "e5", None)], ("no_login", 0, 0)),
     "u12": (1, "ann", [(*HERE, "Tilia", "5", None, "e5", None), (*HERE, "Acer", "5", None, "e5", None)], ("id_not_unique", 0, 0)),
-    "u13": (7, "ann", [(None, None, "Salix", "5", None, "f1", None), (None, None, "Salix", "5", None, "f2", None)], ("batch_key_not_unique", 0, 0)),
+    "u13": (7, "ann", [(None, None, "Salix", "5", None, "f1", None), (None, None, "Salix", "5", None, "f2", None)], ("batch_key_not_unique", 0, 0), ("target_key_not_unique", 0, 0)),  # u06 left two maples
     "u14": (1, "ann", [(*HERE, "Quercus", "5", None, "a1", None)], ("duplicates", 0, 0)),
     "u15": (8, "ann", [(None, None, None, None, "broad", "f3", None)], ("target_key_not_unique", 0, 0)),
     "u16": (2, "ann", [(None, None, None, "13", None, "new1", None)], ("missing_ids", 0, 0), ("imported", 0, 1)),
@@ -97,12 +97,12 @@ def test_replay_sees_what_earlier_uploads_left(spark, town):
     done = replay.replayed(spark, town)
     got = {r.upload_id: (r.status, r.inserted, r.updated) for r in done.outcomes.collect()}
     assert got == {name: row[-1] for name, row in (TREES | FILES).items()}
-    rows = {r.id: (r.genus, r.height, r.tree_code, r.import_metadata and r.import_metadata.import_temp_table) for r in done.trees.collect()}
+    rows = {r.id: (r.genus, r.height, r.tree_code, r.import_metadata and r.import_metadata.import_temp_table) for r in done.table("trees").collect()}
     assert rows == {
         1: ("Quercus", "11", "a1", "u04"), 2: (None, "40", None, None), 9: ("Acer", "7", "c3", "u06"),
         10: ("Tilia", "13", "new1", "u16"), 11: (None, None, "z9", "u02"), 12: ("Acer", "8", "d4", "u06"),
     }
-    ways = {r.id: (r.way_ref, r.name) for r in done.footways.collect()}
+    ways = {r.id: (r.way_ref, r.name) for r in done.table("footways").collect()}
     assert ways == {4: ("F0", None), 5: ("F1", "Mill\nLane")}
     chained = {r.upload_id: (r.round, r.waits_for, r.cut_key) for r in chains.replay_rounds(spark, town).collect() if r.waits_for}
     assert chained == {"u03": (2, "u02", "z9"), "u06": (2, "u04", "c3"), "u14": (2, "u04", "a1"), "u16": (2, "u01", "new1")}

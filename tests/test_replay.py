@@ -1,32 +1,42 @@
-"""The ordered replay in rounds equals applying the uploads strictly one at a time."""
+"""The ordered replay in rounds equals applying the uploads strictly one at a time, also after stops."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
-from batchgate.plans import replay
+from made_up import CELLS, GEOMETRY, LOG, META, RULES, TARGETS, write_tables
+
+from batchgate.plans import loads, replay, storage
+
+
+class OneByOne(loads.LoadRun):
+    """Uploads that all wait for their predecessor, the plain definition of the replay."""
+
+    def shared_field(self, table):
+        return None
 
 
 def _rows(df):
-    return sorted(tuple(tuple(x) if isinstance(x, list) else x for x in r) for r in df.collect())
+    return sorted(map(repr, df.collect()))
 
 
-def _same(a, b):
-    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+def _results(done):
+    return [_rows(x) for x in (done.outcomes, done.affected, done.table("trees"), done.table("footways"))]
 
 
-def test_rounds_equal_one_at_a_time(spark, small):
-    fast = replay.replay(spark, small)
-    slow = replay.replay(spark, small, max_per_round=1)
-    assert fast.rounds <= slow.rounds
-    assert _rows(fast.outcomes) == _rows(slow.outcomes)
-    assert _rows(fast.affected) == _rows(slow.affected)
-    assert _same(fast.trees, slow.trees) and _same(fast.footways, slow.footways)
+def test_rounds_equal_one_at_a_time(spark, small, tmp_path):
+    fast = replay.replayed(spark, small)
+    slow = replay.Replay(OneByOne(spark, small), f"{tmp_path}/slow")
+    assert _results(fast) == _results(slow)
+    assert fast.rounds("trees") < slow.rounds("trees")
 
 
 def test_refused_uploads_write_nothing_and_ids_stay_unique(spark, small):
     r = replay.replayed(spark, small)
     refused = r.outcomes.filter(F.col("status") != "imported").select("upload_id")
     assert r.affected.join(refused, "upload_id", "left_semi").count() == 0
-    assert r.trees.groupBy("id").count().filter("count > 1").count() == 0
+    assert r.table("trees").groupBy("id").count().filter("count > 1").count() == 0
     seqs = [x.seq for x in r.outcomes.select("seq").collect()]
     assert sorted(seqs) == list(range(1, len(seqs) + 1))
 
@@ -38,17 +48,57 @@ def test_login_summary_adds_up(spark, small):
     assert all(x.n_uploads == x.n_checks + x.n_imported + x.n_refused for x in s)
 
 
-def test_restart_resumes_after_the_last_committed_round(spark, small):
-    import tempfile
-
-    loc = tempfile.mkdtemp(prefix="replay-") + "/run"
-    stopped = replay.replay(spark, small, max_per_round=5, location=loc, stop_after=2)
-    assert stopped.rounds == 2
-    first = replay.replay(spark, small, max_per_round=5, location=loc)
-    again = replay.replay(spark, small, max_per_round=5, location=loc)
-    whole = replay.replay(spark, small, max_per_round=5)
-    assert _rows(first.outcomes) == _rows(whole.outcomes) and _same(first.trees, whole.trees)
-    assert again.rounds == first.rounds
-    assert _rows(again.outcomes) == _rows(first.outcomes)
-    assert again.outcomes.groupBy("upload_id").count().filter("count > 1").count() == 0
-    assert _same(again.trees, first.trees)
+@pytest.fixture(scope="module")
+def chains(spark, tmp_path_factory):
+    """Made-up inserts and updates in two unrelated chains, interleaved, and a key with a null part that comes twice."""
+    folder = str(tmp_path_factory.mktemp("chains"))
+    place, key = ("town", "trees", "green", "all"), ("tree_code", ["genus", "tree_code"], "id", "geom", "POINT", 4326)
+    uploads = [
+        ("a1", 1, "Tilia", "1", "a"), ("b1", 1, "Acer", "1", "b"), ("a2", 2, None, "2", "a"), ("n1", 1, None, "5", "n"),
+        ("b2", 2, None, "2", "b"), ("n2", 1, None, "6", "n"), ("a3", 2, None, "3", "a"), ("b3", 2, None, "x", "c"),
+    ]
+    start = dt.datetime(2024, 5, 1)
+    write_tables(spark, folder, {
+        "load_targets": ([(1, *place, "insert", ["genus", "height", "tree_code"], "none", *key), (2, *place, "update", ["height"], "none", *key)], TARGETS),
+        "load_rules": ([], RULES),
+        "genus_list": ([], "genus string, family string, leaf_type string, max_height double"),
+        "tree_stock": ([(7, None, "9", None, "Ulmus", "u", None)], f"id long, geom {GEOMETRY}, height string, leaf_type string, genus string, tree_code string, import_metadata {META}"),
+        "footway_stock": ([], f"id long, geom {GEOMETRY}, highway string, name string, lit string, way_ref string, import_metadata {META}"),
+        "upload_log": ([(u, d, "import", "ann", ",", start + dt.timedelta(hours=i), start, "t.csv") for i, (u, d, *_) in enumerate(uploads)], LOG),
+        "tree_upload_rows": ([(u, 1, None, None, None, genus, height, None, code, None) for u, _, genus, height, code in uploads], CELLS),
+        "upload_lines": ([], "upload_id string, line_no long, line string"),
+    })
+    return folder
+
+
+def test_unrelated_chains_share_their_rounds(spark, chains, tmp_path):
+    done = replay.Replay(loads.LoadRun(spark, chains), f"{tmp_path}/run")
+    status = {r.upload_id: (r.seq, r.status, r.inserted, r.updated) for r in done.outcomes.collect()}
+    assert status == {
+        "a1": (1, "imported", 1, 0), "b1": (2, "imported", 1, 0), "a2": (3, "imported", 0, 1), "n1": (4, "imported", 1, 0),
+        "b2": (5, "imported", 0, 1), "n2": (6, "duplicates", 0, 0), "a3": (7, "imported", 0, 1), "b3": (8, "missing_ids", 0, 0),
+    }
+    assert {r.id: (r.tree_code, r.height) for r in done.table("trees").collect()} == {7: ("u", "9"), 8: ("a", "3"), 9: ("b", "2"), 10: ("n", "5")}
+    assert done.rounds("trees") == 3
+
+
+def test_replay_resumes_after_a_stop_at_each_table_write(spark, chains, tmp_path, monkeypatch):
+    whole = _results(replay.Replay(loads.LoadRun(spark, chains), f"{tmp_path}/whole"))
+    write, written = storage.write_table, []
+
+    def stopping(df, path):
+        if path not in written:
+            written.append(path)
+            raise InterruptedError(path)
+        return write(df, path)
+
+    monkeypatch.setattr(storage, "write_table", stopping)
+    run = loads.LoadRun(spark, chains)
+    while True:
+        try:
+            again = _results(replay.Replay(run, f"{tmp_path}/stopped"))
+            break
+        except InterruptedError:
+            pass
+    assert again == whole
+    assert len(written) == len(set(written)) > 10

@@ -1,4 +1,4 @@
-"""Times without a zone, overtaking uploads, and the null-key and restart rules of the replay, on small made-up rows."""
+"""Times without a zone, and overtaking uploads, on small made-up rows."""
 
 import datetime as dt
 import random
@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from batchgate.functions.times import micros, to_second
-from batchgate.plans import audits, replay
+from batchgate.plans import audits
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Europe/Paris"])
@@ -35,29 +35,3 @@ def test_late_uploads_include_those_received_before_they_were_submitted(spark, t
     want = {u: (sum(s2 > s and r2 < r for _, s2, r2 in log), int((r - s).total_seconds())) for u, s, r in log}
     assert got == {u: x for u, x in want.items() if x[0]}
     assert any(r < s for _, s, r in log)
-
-
-def test_replay_resumes_after_a_stop_at_any_table_write(spark, small, tmp_path, monkeypatch):
-    whole = replay.replay(spark, small)
-    write, done = replay.write_table, []
-
-    def failing(df, path):
-        if len(done) == 3:
-            done.append(path)
-            raise RuntimeError("stopped")
-        done.append(path)
-        return write(df, path)
-
-    monkeypatch.setattr(replay, "write_table", failing)
-    location = f"{tmp_path}/replay"
-    with pytest.raises(RuntimeError):
-        replay.replay(spark, small, location=location)
-    again = replay.replay(spark, small, location=location)
-    assert sorted(again.outcomes.collect()) == sorted(whole.outcomes.collect())
-    assert again.trees.exceptAll(whole.trees).count() == 0 == whole.trees.exceptAll(again.trees).count()
-
-
-def test_insert_keys_with_a_null_part_conflict(spark):
-    rows = spark.createDataFrame([(1, None, "a")], "seq long, genus string, tree_code string")
-    keys = replay._key_values(rows, "trees", {"genus,tree_code": ("genus", "tree_code")}, ["seq"]).collect()
-    assert [k.value for k in keys] == [["", "a"]]

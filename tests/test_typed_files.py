@@ -95,7 +95,7 @@ def lamps(spark, tmp_path_factory):
 def test_files_are_judged_and_applied_in_order_of_arrival(spark, lamps):
     done = typed_files.import_files(spark, lamps, "lamps")
     assert {r.upload_id: (r.status, r.inserted, r.updated) for r in done.outcomes.collect()} == {f[0]: f[5:] for f in FILES}
-    rows = {r.id: r for r in done.rows.collect()}
+    rows = {r.id: r for r in done.table("lamps").collect()}
     plain = {i: (r.lamp_no, r.power_w, r.installed_on, r.is_led, r.inspected_at, r.street) for i, r in rows.items()}
     assert plain == {
         3: (None, 10, None, None, None, None),
@@ -111,7 +111,7 @@ def test_files_are_judged_and_applied_in_order_of_arrival(spark, lamps):
     assert tuple(rows[6].import_metadata) == ("ann", "b", START + dt.timedelta(minutes=1), "U")
     assert tuple(rows[9].import_metadata) == ("ann", "r", START + dt.timedelta(minutes=17), "I")
     # c waits for b, which waits for a; no chain is longer.
-    assert done.rounds == 3
+    assert done.rounds("lamps") == 3
 
 
 def test_cells_that_do_not_cast_are_listed(spark, lamps):
