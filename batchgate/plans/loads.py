@@ -146,9 +146,9 @@ class LoadRun:
 
     @cached_property
     def file_content(self) -> DataFrame:
-        """Normalized records of raw files alone."""
+        """Normalized records of raw files alone; stored, so that the long expressions of staging do not repeat the parsing."""
         raw = D.named_cells(self.raw_records, self.raw_headers, ALL_CELLS).withColumn("source", F.lit("file"))
-        return normalize_cells(raw, ALL_CELLS)
+        return materialize(normalize_cells(raw, ALL_CELLS))
 
     @cached_property
     def staged(self) -> DataFrame:

@@ -22,7 +22,7 @@ from batchgate.operators.casting import cast_value
 from batchgate.operators.staging import normalize_cells
 from batchgate.plans.loads import LoadRun
 from batchgate.plans.replay import Replay
-from batchgate.session import new_location
+from batchgate.session import materialize, new_location
 from batchgate.sources import delimited as D
 from batchgate.sources.tables import LoadFolder
 
@@ -73,7 +73,7 @@ class FileRun(LoadRun):
 
     @cached_property
     def content(self) -> DataFrame:
-        return normalize_cells(D.named_cells(self.raw_records, self.raw_headers, self.cells), self.cells)
+        return materialize(normalize_cells(D.named_cells(self.raw_records, self.raw_headers, self.cells), self.cells))
 
     def _staged(self) -> DataFrame:
         return super()._staged().withColumn("_cast", F.struct(*[cast_value(F.col(c), t)[0].alias(c) for c, t in self.types.items()]))
