@@ -76,27 +76,48 @@ def _match(left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:
     return left.join(right.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")), how).drop("_s")
 
 
+def _sized(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns`` of ``docs`` with ``source``, ``size`` (words) and ``_key``: the id, or without one a hash of the text."""
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    return docs.select(*columns, "source", key.alias("_key"), words.alias("size"))
+
+
 def _draw() -> Column:
     """A document's place between 0 and 1, the same in every run."""
-    return F.pmod(F.xxhash64(F.lit(SEED), "doc_id", "size"), F.lit(1 << 40)) / float(1 << 40)
+    return F.pmod(F.xxhash64(F.lit(SEED), "_key", "size"), F.lit(1 << 40)) / float(1 << 40)
+
+
+def _bin() -> Column:
+    return F.floor(_draw() * BINS).cast("int")
 
 
-def round_to_copies(sized: DataFrame, rated: DataFrame) -> DataFrame:
-    """Add whole ``copies`` to ``sized`` such that each source's words come close to its target."""
+def copy_rules(sized: DataFrame, rated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What turns rates into whole copies such that each source's words come close to its target.
+
+    The first table holds per source the copies that all its documents get and
+    the last bin that gets one more; the second the single documents to change.
+    """
     whole = F.floor(F.coalesce(F.exp("tilt"), F.lit(0.0)) + 1e-9)
     wanted = rated.select("source", "target", whole.alias("_whole"), (F.col("target") - whole * F.col("source_size")).alias("_more"))
-    drawn = sized.withColumn("_bin", F.floor(_draw() * BINS).cast("int"))
     up_to = Window.partitionBy("source").orderBy("_bin")
-    bins = drawn.groupBy("source", "_bin").agg(F.sum("size").alias("_words")).withColumn("_sum", F.sum("_words").over(up_to))
+    bins = sized.groupBy("source", _bin().alias("_bin")).agg(F.sum("size").alias("_words")).withColumn("_sum", F.sum("_words").over(up_to))
     border = _match(bins, wanted, "inner").groupBy("source").agg(
         F.coalesce(F.max(F.when(F.col("_sum") <= F.col("_more"), F.col("_bin"))), F.lit(-1)).alias("_border")
     )
-    extra = (F.col("_bin") <= F.col("_border")).cast("int")
-    rough = _match(_match(drawn, wanted), border).withColumn("copies", (F.col("_whole") + extra).cast("int"))
-    rough = rough.select(*sized.columns, "target", "copies")
-    changes = settle(_corrections(rough), "corrections")
-    changed = rough.join(
-        changes, F.col("source").eqNullSafe(F.col("_s")) & (F.col("doc_id") == F.col("_id")) & (F.col("size") == F.col("_size")), "left"
+    borders = settle(_match(wanted.drop("_more"), border), "borders")
+    return borders, settle(_corrections(_rough(sized, borders)), "corrections")
+
+
+def _rough(sized: DataFrame, borders: DataFrame) -> DataFrame:
+    extra = (_bin() <= F.col("_border")).cast("int")
+    return _match(sized, borders).withColumn("copies", (F.col("_whole") + extra).cast("int")).drop("_whole", "_border")
+
+
+def with_copies(sized: DataFrame, borders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add whole ``copies`` to each row of ``sized``; they follow from its source, key and size alone."""
+    changed = _rough(sized, borders).join(
+        changes, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_key") == F.col("_id")) & (F.col("size") == F.col("_size")), "left"
     )
     return changed.withColumn("copies", F.col("copies") + F.coalesce("_change", F.lit(0))).select(*sized.columns, "copies")
 
@@ -110,9 +131,9 @@ def _corrections(rough: DataFrame) -> DataFrame:
     lack = rough.groupBy("source").agg((F.first("target") - F.sum(F.col("size") * F.col("copies"))).alias("_lack"))
     ways = F.explode(F.array_compact(F.array(
         F.when(F.col("copies") < MOST_COPIES, F.lit(1)), F.when(F.col("copies") > 0, F.lit(-1)))))
-    options = rough.where("size > 0 and doc_id is not null").select("source", "doc_id", "size", ways.alias("way"))
+    options = rough.where("size > 0").select("source", "_key", "size", ways.alias("way"))
     one = options.groupBy("source", F.floor(F.log2("size") * 8).alias("_class"), "way").agg(
-        F.min_by(F.struct("size", F.col("doc_id").cast("long").alias("id"), "way"), F.struct(F.xxhash64("doc_id"), "doc_id")).alias("c")
+        F.min_by(F.struct("size", F.col("_key").alias("id"), "way"), F.struct(F.xxhash64("_key"), "_key")).alias("c")
     )
     listed = _match(one.groupBy("source").agg(F.sort_array(F.collect_list("c"), asc=False).alias("cs")), lack)
     start = F.struct(F.col("_lack").cast("double").alias("lack"), F.expr("cast(array() as array<struct<size:bigint,id:bigint,way:int>>)").alias("used"))
@@ -132,26 +153,32 @@ def _corrections(rough: DataFrame) -> DataFrame:
     )
 
 
+def _balance(sized: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sources' targets for ``sized``, and the two tables of its copy rules."""
+    targets = settle(target_words(sized), "targets")
+    cells = settle(sized.groupBy("source", "size").agg(F.sum("size").alias("words")), "cells")
+    return targets, *copy_rules(sized, settle(multipliers(cells, targets), "rates"))
+
+
 def mix_sources(docs: DataFrame) -> DataFrame:
     """Copies of each row of ``docs`` (``doc_id``, ``text``, ``source``) that a mix by source weights takes.
 
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``,
     ``target`` (of the source) and ``copies`` (0 to 3).  A null source is a
     source of its own, ordered last.  Null, empty and blank texts have size 0.
-    Rows that share id, source and size get the same number of copies.
+    Rows that share id, source and size get the same number of copies; among
+    rows without an id, those that share text and source do.
     """
-    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = settle(docs.select("doc_id", "source", words.alias("size")), "sizes")
-    targets = settle(target_words(sized), "targets")
-    cells = settle(sized.groupBy("source", "size").agg(F.sum("size").alias("words")), "cells")
-    rated = settle(multipliers(cells, targets), "rates")
-    return _match(round_to_copies(sized, rated), targets).select("doc_id", "source", "size", "source_size", "target", "copies")
+    sized = settle(_sized(docs, "doc_id"), "sizes")
+    targets, borders, changes = _balance(sized)
+    return _match(with_copies(sized, borders, changes), targets).select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` as the mix takes them: each row as often as it has copies."""
-    taken = mix_sources(docs).where("copies > 0 and doc_id is not null").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    """``docs`` as the mix takes them: each row, with or without an id, as often as it has copies."""
+    _, borders, changes = _balance(settle(_sized(docs), "sizes"))
+    taken = with_copies(_sized(docs, F.struct(*docs.columns).alias("_row")), borders, changes).where("copies > 0")
+    return taken.select("_row", F.explode(F.sequence(F.lit(1), "copies"))).select("_row.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

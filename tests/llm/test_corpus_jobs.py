@@ -132,6 +132,17 @@ def test_mix_meets_its_targets(spark):
     assert abs(sums.target.sum() - mixed["size"].sum()) < 1e-3
 
 
+def test_mix_takes_rows_without_an_id(spark):
+    rng = random.Random(4)
+    made = [(None if i % 3 else i, f"t{i} " + "w " * rng.randrange(1, 400), "ab"[i % 5 == 0]) for i in range(600)]
+    frame = spark.createDataFrame(made, "doc_id long, text string, source string")
+    targets = {r.source: r.target for r in mixing.mix_sources(frame).select("source", "target").distinct().collect()}
+    taken = mixing.mixed_documents(frame).toPandas()
+    assert taken.doc_id.isna().any() and set(zip(taken.text, taken.source)) <= {(t, s) for _, t, s in made}
+    for source, words in taken.text.str.split().str.len().groupby(taken.source).sum().items():
+        assert abs(words - targets[source]) <= 0.01 * targets[source] + 5
+
+
 def test_token_counts_equal_a_plain_search():
     scores = {"▁": -3.0, "▁a": -2.0, "ab": -2.5, "b": -4.0, "a": -4.0, "▁ab": -5.0, "abab": -3.0}
     trie = token_counts.Trie(scores)
