@@ -42,12 +42,14 @@ def repeated_keys(docs: DataFrame) -> DataFrame:
     )
 
 
-def content_digests(docs: DataFrame, every: bool = False) -> DataFrame:
+def content_digests(docs: DataFrame, every: bool = False, carried: tuple[Column, ...] = ()) -> DataFrame:
     """Per document: ``doc_id``, ``n_chars`` and ``text_sha256``, null where the coarse key is unique.
 
-    With ``every`` the unique documents get their digest too.
+    With ``every`` the unique documents get their digest too.  Columns
+    ``carried`` along, made of those of ``docs``, come last.
     """
-    keyed = _coarse(docs.select("doc_id", "text")).withColumn("_piece", F.bitmap_bucket_number("_bit"))
+    held = [c.alias(f"_carried{i}") for i, c in enumerate(carried)]
+    keyed = _coarse(docs.select("doc_id", "text", *held)).withColumn("_piece", F.bitmap_bucket_number("_bit"))
     place = F.bitmap_bit_position("_bit")
     octet = F.conv(F.hex(F.substring(F.col("_bits"), (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     repeated = F.coalesce(F.getbit(octet, (place % 8).cast("int")) == 1, F.lit(False))
@@ -57,6 +59,7 @@ def content_digests(docs: DataFrame, every: bool = False) -> DataFrame:
         F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"),
         (digest if every else F.when(repeated, digest)).alias("text_sha256"),
         repeated.alias("repeated"),
+        *[F.col(f"_carried{i}") for i in range(len(carried))],
     )
 
 
@@ -88,9 +91,19 @@ def exact_copies(docs: DataFrame, every_digest: bool = False) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts."""
-    gone = exact_copies(docs).where("not kept and doc_id is not null").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of equal texts.
+
+    The longest original text stays, then the smallest id; a row without an id
+    stays only if its whole group has none.  Of rows that share text and id,
+    one stays.
+    """
+    digests = content_digests(docs, carried=(F.struct(*docs.columns),)).withColumnRenamed("_carried0", "_doc")
+    # Stored once, each row keeps its number.
+    rows = settle(digests.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    repeated = rows.where("repeated")
+    rank = F.struct(F.col("doc_id").isNotNull(), "n_chars", -F.col("doc_id"), -F.col("_row"))
+    stay = repeated.groupBy("text_sha256").agg(F.max_by("_row", rank).alias("_row")).select("_row")
+    return rows.where("not repeated").select("_doc").union(repeated.join(stay, "_row", "left_semi").select("_doc")).select("_doc.*")
 
 
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -178,9 +178,20 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """``docs`` with one document of each linked group."""
-    gone = near_copies(docs, shingle, radius).where("doc_id != component_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each linked group: the smallest id, or any row if none has an id.
+
+    Rows without an id link like others, and of repeated rows one stays.
+    """
+    # Stored once, each row keeps its number.
+    numbered = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_doc"), F.monotonically_increasing_id().alias("_row"))
+    rows = settle(numbered, "rows")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    prints = settle(fingerprints(rows.select(rank.alias("doc_id"), "text"), shingle), "fingerprints")
+    firsts = settle(prints.groupBy("fp").agg(F.min("doc_id").alias("_first")), "firsts")
+    roots = components(shard_links(firsts.select(F.col("fp").alias("node"), "fp"), radius)).withColumnRenamed("node", "fp")
+    groups = firsts.join(roots, "fp", "left").groupBy(F.coalesce("root", "fp").alias("_group"))
+    stay = groups.agg(F.min("_first").alias("_first")).select("_first._row")
+    return rows.join(stay, "_row", "left_semi").select("_doc.*")
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

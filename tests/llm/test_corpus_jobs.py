@@ -55,6 +55,20 @@ def test_exact_copies(docs, rows):
         assert (r.keep_id, r.group_size, r.kept, r.text_sha256) == (min(group)[1], len(group), min(group)[1] == r.doc_id, digest)
 
 
+@pytest.mark.parametrize("drop", [exact_copies.drop_exact_copies, near_copies.drop_near_copies])
+def test_one_row_of_each_group_of_copies_stays(spark, drop):
+    rng = random.Random(6)
+    a, b, c, d, e = (" ".join(f"{rng.randrange(10**6)}" for _ in range(60)) for _ in range(5))
+    made = [
+        (1, a), (1, a), (1, a),  # delivered three times
+        (2, b), (None, b),  # a copy without an id
+        (3, c), (4, c), (4, d),  # one id with a copy and a text of its own
+        (None, e), (None, e),
+    ]
+    kept = drop(spark.createDataFrame(made, "doc_id long, text string").repartition(3))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (2, b), (3, c), (4, d), (None, e)], key=str)
+
+
 def test_fingerprint_is_the_majority_of_shingle_hashes():
     words = "The quick brown fox jumps over THE lazy dog".lower().encode().split()
     hashes = [xxhash.xxh64_intdigest(b" ".join(words[i : i + 4]), 42) for i in range(len(words) - 3)]
