@@ -61,7 +61,8 @@ class WordIds(dict):
             self.clear()
         ids = self.older.get(word)
         if ids is None:
-            ids = self.plain(word.lower()) if _PLAIN.fullmatch(word) else self.whole(word)
+            lower = word.lower()  # of a few plain letters, the lower case is not plain
+            ids = self.plain(lower) if _PLAIN.fullmatch(word) and _PLAIN.fullmatch(lower) else self.whole(word)
         self[word] = ids
         return ids
 

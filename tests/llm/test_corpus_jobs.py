@@ -110,6 +110,16 @@ def test_packing_covers_every_id_once(docs, rows):
         assert s.offset.tolist() == [0, *s.length.cumsum()[:-1]] and s.length.sum() <= packing.CAPACITY
 
 
+def test_words_have_the_ids_that_the_whole_tokenizer_gives():
+    from tokenizers import Tokenizer
+
+    path = f"{TOKENIZERS}/word_bpe_49k.json"
+    whole, cached = Tokenizer.from_file(path), packing.WordIds(path)
+    letters = [chr(c) for c in range(0x21, 0x250) if chr(c).isprintable()]
+    for word in ["\u0130stanbul", *letters, *(f"ab{x}cd" for x in letters)]:
+        assert np.frombuffer(cached.of(word), "<u4").tolist() == whole.encode(word, add_special_tokens=False).ids, word
+
+
 def test_repeats_match_brute_force(docs, rows):
     length = 60
     data = {i: (t or "").encode() for i, t, *_ in rows}
