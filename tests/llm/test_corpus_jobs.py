@@ -191,6 +191,30 @@ def test_licenses_are_found_in_long_texts_only_where_they_are(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(0, "MIT"), (1, "MIT")]
 
 
+def test_related_licenses_get_their_own_names():
+    known = licenses.Templates(licenses.TEMPLATES)
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    gpl, lgpl = gnu.format("General Public License", 3), gnu.format("Lesser General Public License", "2.1")
+    cases = {
+        "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        "This work is licensed under the GNU General Public License, version 1.": ["GPL"],
+        gpl: ["GPL-3.0-or-later"],
+        lgpl: ["LGPL-2.1-or-later"],
+        gnu.format("Affero General Public License", 3): ["AGPL-3.0-or-later"],
+        f"{gpl} {lgpl}": ["GPL-3.0-or-later", "LGPL-2.1-or-later"],
+        "Released under the MIT License. Licensed under the Apache License, Version 2.0.": ["Apache-2.0", "MIT"],
+        "made available under the terms of the Eclipse Public License 2.0 which is": [],
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0": ["EPL-2.0"],
+        "To the extent possible under law, Kim has waived all copyright and related or neighboring rights to this work.": ["CC0-1.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+    }
+    for text, names in cases.items():
+        assert [name for name, *_ in known.find("some words before it " + text + " and some more after it")] == names, text
+
+
 def test_neighbours_reach_their_recall(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(3000, 16)).astype(np.float32)
