@@ -1,16 +1,14 @@
 """Ordered replay of uploads: every import applied in order of arrival against the state its predecessors left.
 
-Uploads are not applied one by one.  Stored rows are only ever looked up by
-keys, so an upload depends on an earlier one only if their records share a
-value of the field that all keys of the table contain.  Each round therefore
-applies all uploads whose earlier relatives are settled, and there are as many
-rounds as the longest chain of related uploads has links; unrelated chains do
-not delay each other.  Where a table's keys have no field in common, or an
-import may change a stored key, its uploads form one chain.
-
-A round reads only the stored rows that some upload can reach, and stores only
-the rows it wrote.  New rows carry provisional ids that name their upload; they
-become consecutive in order of arrival once at the end.
+Uploads are not applied one by one.  Whether an upload is accepted depends, of
+all stored rows, only on which keys exist, so a table of keys decides all
+verdicts first (:mod:`batchgate.operators.existence`).  Then one pass over the
+records of the accepted uploads gives every row as each upload left it
+(:mod:`batchgate.operators.fold`).  Row data is read equally often however many
+uploads follow each other.
+
+Where a table's keys have no field in common, or an import may change a stored
+key, keys alone cannot decide.  The uploads of such a table are applied in turn.
 
 Every step is a table under the replay's location, written whole or not at
 all.  Run again on the same location, a stopped replay goes on with the first
@@ -25,9 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchgate.functions.times import micros
+from batchgate.operators import existence
 from batchgate.operators import merge as M
+from batchgate.operators.fold import ordered_writes
 from batchgate.operators.numbering import number_within, offsets_by_order
-from batchgate.operators.ordering import earliest_rounds
 from batchgate.plans.loads import LoadRun, written_counts
 from batchgate.plans.storage import stored
 from batchgate.session import work_dir
@@ -37,13 +36,18 @@ from batchgate.sources.tables import TARGETS
 RANK_BITS = 32
 #: Microseconds of the log that are numbered together.
 HOUR = 3_600_000_000
+#: Part of a stored replay's name; another number makes stored results of earlier logic unused.
+REVISION = 2
 
 
 class Replay:
-    """The imports of ``run`` applied in order of arrival, with every step stored under ``location``."""
+    """The imports of ``run`` applied in order of arrival, with every step stored under ``location``.
+
+    The uploads are numbered from ``after`` + 1 on.
+    """
 
-    def __init__(self, run: LoadRun, location: str):
-        self.run, self.spark, self.location = run, run.spark, location.rstrip("/")
+    def __init__(self, run: LoadRun, location: str, after: int = 0):
+        self.run, self.spark, self.location, self.after = run, run.spark, location.rstrip("/"), after
         self._written: dict[str, DataFrame | None] = {}
 
     def _stored(self, name: str, make) -> DataFrame:
@@ -51,39 +55,20 @@ class Replay:
 
     @cached_property
     def plan(self) -> DataFrame:
-        """Each import upload: its place in order of arrival, what no stored row decides, and its round (null: refused before)."""
+        """Each import upload: its place in order of arrival, and what no stored row decides."""
         return self._stored("plan", self._plan)
 
     def _plan(self) -> DataFrame:
         run = self.run
         imports = run.uploads.where("action = 'import'").select("upload_id", micros(F.col("received_at")).alias("_at"))
-        seq = number_within(imports, [], "_at", "seq", HOUR, ties=["upload_id"]).drop("_at")
-        fixed = self._stored("fixed", lambda: run.fixed_status(run.checks).join(seq, "upload_id"))
-        writes = ~F.col("cast_failed") & ~F.col("wrong_kind") & ~F.col("batch_key_repeats")
-        open_uploads = fixed.where("fixed_status is null").select("upload_id", "seq", writes.alias("writes"))
-
-        def keys(table, dests):
-            field = run.shared_field(table)
-            key = F.lit("") if field is None else F.coalesce(F.col(field).cast("string"), F.lit(""))
-            return run.keyed_of(dests).select("upload_id", F.lit(table).alias("table_name"), key.alias("key"))
-
-        ids = run._per_table(keys).distinct().join(open_uploads, "upload_id")
-        rounds = earliest_rounds(ids.select("seq", "table_name", "key", "writes")).select("seq", "round")
-        return fixed.join(rounds, "seq", "left").withColumn("round", F.when(F.col("fixed_status").isNull(), F.coalesce("round", F.lit(1))))
+        seq = number_within(imports, [], "_at", "seq", HOUR, ties=["upload_id"]).drop("_at").withColumn("seq", F.col("seq") + self.after)
+        return run.fixed_status(run.checks).join(seq, "upload_id")
 
     def _open(self, table: str) -> DataFrame:
-        return self.plan.where(F.col("dest_id").isin([d.dest_id for d in self.run.dests_for(table)]) & F.col("round").isNotNull())
-
-    def _dests(self, table: str) -> dict[int, set[int]]:
-        """The destinations of each round's uploads."""
-        found: dict[int, set[int]] = {}
-        for row in self._open(table).select("round", "dest_id").distinct().collect():
-            found.setdefault(row["round"], set()).add(row["dest_id"])
-        return found
-
-    def rounds(self, table: str) -> int:
-        """Rounds that ``table`` needs."""
-        return max(self._dests(table), default=0)
+        """Uploads for ``table`` that only stored rows can still refuse."""
+        ids = [d.dest_id for d in self.run.dests_for(table)]
+        writes = ~F.col("cast_failed") & ~F.col("wrong_kind") & ~F.col("batch_key_repeats")
+        return self.plan.where(F.col("dest_id").isin(ids) & F.col("fixed_status").isNull()).withColumn("writes", writes)
 
     def _reachable(self, table: str) -> DataFrame:
         """The stored rows that an upload can look up."""
@@ -98,44 +83,72 @@ class Replay:
         return value(start).join(sought, "_key", "left_semi").drop("_key")
 
     def written(self, table: str) -> DataFrame | None:
-        """All rows written to ``table``, with their upload's ``seq``, the round, and provisional ids for new rows."""
+        """All rows written to ``table``: ``upload_id``, ``seq`` and the row as the upload left it; None without open uploads."""
         if table not in self._written:
-            self._written[table] = self._apply(table)
+            some = self._open(table).limit(1).count() > 0
+            in_turn = self.run.shared_field(table) is None
+            self._written[table] = (self._in_turn(table) if in_turn else self._at_once(table)) if some else None
         return self._written[table]
 
-    def _apply(self, table: str) -> DataFrame | None:
-        run, layout, used = self.run, self.run.layouts[table], self._dests(table)
-        if not used:
-            return None
-        base_key = M.max_key(run.target(table), layout)
-        start = self._stored(f"{table}-reachable", lambda: self._reachable(table))
-        blocked = None
-        if run.shared_field(table) is not None:  # no import makes a key repeat, so the start decides for all rounds
-            blocked = run.target_key_blocked
+    def verdicts(self, table: str) -> DataFrame:
+        """``upload_id``, ``seq`` and ``status`` of the open uploads for ``table``, decided by keys alone."""
+        run, dests, open_ = self.run, self.run.dests_for(table), self._open(table)
+        key, field = dests[0].duplicate_check_fields, run.shared_field(table)
+
+        def keep(name, make):
+            return self._stored(f"{table}-{name}", make)
+
+        def claimed():
+            return existence.key_claims(run.keyed_of(dests).join(open_.select("upload_id", "seq", "writes"), "upload_id"), dests, key, field)
+
+        def judged():
+            claims = keep("claims", claimed)
+            first = existence.first_seen(claims, existence.stored_tokens(run.target(table), key, field), keep)
+            # No import makes a key repeat, so the start decides for all uploads whether one does.
+            at = run.at({}, open_, dests, run.target_key_blocked)
+            at.gate_facts = existence.gate_facts(claims, first).join(open_.select("seq", "upload_id"), "seq").drop("seq")
+            return at.judged(open_).select("upload_id", "seq", "status")
+
+        return keep("verdicts", judged)
+
+    def _at_once(self, table: str) -> DataFrame:
+        run, dests, layout = self.run, self.run.dests_for(table), self.run.layouts[table]
+        accepted = self.verdicts(table).where("status = 'imported'").select("upload_id", "seq")
+
+        def rows():
+            records = run.typed_of(dests).join(accepted, "upload_id").join(run.stamps(), "upload_id")
+            return ordered_writes(records, self._reachable(table), dests, layout, run.shared_field(table), M.max_key(run.target(table), layout))
+
+        return self._stored(f"{table}-written", rows)
+
+    def _in_turn(self, table: str) -> DataFrame:
+        """Apply one upload after another; each step stores only the rows it wrote."""
+        run, layout, start = self.run, self.run.layouts[table], self.run.target(table)
+        base_key = M.max_key(start, layout)
         key, new = F.col(layout.primary_key), F.col(f"{M.META}.action") == "I"
         state, parts = start, []
-        for n in sorted(used):
-            dests = [d for d in run.dests if d.dest_id in used[n]]
-            ready = self._open(table).where(F.col("round") == n)
+        for upload in self._open(table).select("seq", "dest_id").orderBy("seq").toLocalIterator():
+            n, dests = upload.seq, [d for d in run.dests if d.dest_id == upload.dest_id]
+            ready = self._open(table).where(F.col("seq") == n)
 
-            def verdicts(state=state, ready=ready, dests=dests):
-                return run.at({table: state}, ready, dests, blocked).judged(ready).select("upload_id", "status")
+            def verdict(state=state, ready=ready, dests=dests):
+                return run.at({table: state}, ready, dests).judged(ready).select("upload_id", "seq", "status")
 
-            accepted = self._stored(f"{table}-verdicts/round-{n:06d}", verdicts).where("status = 'imported'")
+            accepted = self._stored(f"{table}-verdicts/upload-{n:09d}", verdict).where("status = 'imported'")
 
-            def rows(state=state, ready=ready, accepted=accepted, dests=dests, n=n):
-                out = run.at({table: state}, accepted, dests).written(table, base_key).join(ready.select("upload_id", "seq"), "upload_id")
+            def rows(state=state, accepted=accepted, dests=dests, n=n):
+                out = run.at({table: state}, accepted, dests).written(table, base_key).withColumn("seq", F.lit(n).cast("long"))
                 provisional = F.when(new, key + F.shiftleft("seq", RANK_BITS)).otherwise(key)
-                return out.withColumn(layout.primary_key, provisional).withColumn("_round", F.lit(n))
+                return out.withColumn(layout.primary_key, provisional)
 
-            parts.append(self._stored(f"{table}-written/round-{n:06d}", rows))
+            parts.append(self._stored(f"{table}-written/upload-{n:09d}", rows))
             state = self._with_written(start, reduce(DataFrame.unionByName, parts), layout)
-        return reduce(DataFrame.unionByName, parts)
+        return self._numbered(reduce(DataFrame.unionByName, parts), table)
 
     @staticmethod
     def _with_written(start: DataFrame, written: DataFrame, layout: M.Layout) -> DataFrame:
-        """``start`` with each written row as its last round left it."""
-        newest = written.groupBy(layout.primary_key).agg(F.max_by(F.struct(*layout.columns), "_round").alias("_row"))
+        """``start`` with each written row as its last upload left it."""
+        newest = written.groupBy(layout.primary_key).agg(F.max_by(F.struct(*layout.columns), "seq").alias("_row"))
         kept = start.join(written.select(layout.primary_key), layout.primary_key, "left_anti").select(*layout.columns)
         return kept.unionByName(newest.select("_row.*"))
 
@@ -148,7 +161,8 @@ class Replay:
         written = {t: w for t in self.run.layouts if (w := self.written(t)) is not None}
         out = self.plan.select("upload_id", "seq", F.col("dest_id").cast("int"), "fixed_status")
         if written:
-            verdicts = [self.spark.read.parquet(f"{self.location}/{t}-verdicts/round-*") for t in written]
+            in_turn = {t: "/upload-*" if self.run.shared_field(t) is None else "" for t in written}
+            verdicts = [self.spark.read.parquet(f"{self.location}/{t}-verdicts{parts}").drop("seq") for t, parts in in_turn.items()]
             counts = written_counts(reduce(DataFrame.unionByName, [w.select("upload_id", f"{M.META}.action") for w in written.values()]))
             out = out.join(reduce(DataFrame.unionByName, verdicts), "upload_id", "left").join(counts, "upload_id", "left")
         else:
@@ -162,7 +176,7 @@ class Replay:
         """``rows`` with provisional ids made consecutive in order of arrival."""
         layout = self.run.layouts[table]
         base_key = M.max_key(self.run.target(table), layout)
-        inserts = self.written(table).where(f"{M.META}.action = 'I'").groupBy(F.col("seq").alias("_by")).agg(F.count("*").alias("_n"))
+        inserts = rows.where(f"{M.META}.action = 'I'").groupBy(F.col("seq").alias("_by")).agg(F.count("*").alias("_n"))
         offsets = offsets_by_order(inserts, "_by", "_n", "_offset").drop("_n")
         key = F.col(layout.primary_key)
         beyond = key - base_key
@@ -179,7 +193,7 @@ class Replay:
         start, written, layout = self.run.target(table), self.written(table), self.run.layouts[table]
         if written is None:
             return start
-        return self._numbered(self._with_written(start, written, layout), table).select(*layout.columns)
+        return self._with_written(start, written, layout)
 
     @cached_property
     def affected(self) -> DataFrame:
@@ -190,8 +204,7 @@ class Replay:
         parts = [self.spark.createDataFrame([], "upload_id string, table_name string, id long, action string")]
         for table, layout in self.run.layouts.items():
             if self.written(table) is not None:
-                rows = self._numbered(self.written(table), table)
-                parts.append(rows.select("upload_id", F.lit(table).alias("table_name"), F.col(layout.primary_key).alias("id"), f"{M.META}.action"))
+                parts.append(self.written(table).select("upload_id", F.lit(table).alias("table_name"), F.col(layout.primary_key).alias("id"), f"{M.META}.action"))
         return reduce(DataFrame.unionByName, parts)
 
 
@@ -204,7 +217,7 @@ def _version(spark: SparkSession, folder: str) -> str:
             "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
         ).distinct()
         total = (total * 31 + (files.agg(F.bit_xor(F.xxhash64("*"))).first()[0] or 0)) % (1 << 64)
-    return f"{total:016x}"
+    return f"{REVISION}-{total:016x}"
 
 
 def replayed(spark: SparkSession, folder: str) -> Replay:

@@ -1,13 +1,16 @@
-"""The ordered replay in rounds equals applying the uploads strictly one at a time, also after stops."""
+"""The ordered replay at once equals applying the uploads strictly one at a time, also after stops."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from made_up import CELLS, GEOMETRY, LOG, META, RULES, TARGETS, write_tables
 
+from batchgate.operators import existence
 from batchgate.plans import loads, replay, storage
+from batchgate.session import materialize
 
 
 class OneByOne(loads.LoadRun):
@@ -25,11 +28,10 @@ def _results(done):
     return [_rows(x) for x in (done.outcomes, done.affected, done.table("trees"), done.table("footways"))]
 
 
-def test_rounds_equal_one_at_a_time(spark, small, tmp_path):
+def test_all_at_once_equals_one_at_a_time(spark, small, tmp_path):
     fast = replay.replayed(spark, small)
     slow = replay.Replay(OneByOne(spark, small), f"{tmp_path}/slow")
     assert _results(fast) == _results(slow)
-    assert fast.rounds("trees") < slow.rounds("trees")
 
 
 def test_refused_uploads_write_nothing_and_ids_stay_unique(spark, small):
@@ -48,15 +50,16 @@ def test_login_summary_adds_up(spark, small):
     assert all(x.n_uploads == x.n_checks + x.n_imported + x.n_refused for x in s)
 
 
-@pytest.fixture(scope="module")
-def chains(spark, tmp_path_factory):
-    """Made-up inserts and updates in two unrelated chains, interleaved, and a key with a null part that comes twice."""
-    folder = str(tmp_path_factory.mktemp("chains"))
+# Made-up inserts (1) and updates (2) in two unrelated chains, interleaved, and a key with a null part that comes twice.
+UPLOADS = [
+    ("a1", 1, "Tilia", "1", "a"), ("b1", 1, "Acer", "1", "b"), ("a2", 2, None, "2", "a"), ("n1", 1, None, "5", "n"),
+    ("b2", 2, None, "2", "b"), ("n2", 1, None, "6", "n"), ("a3", 2, None, "3", "a"), ("b3", 2, None, "x", "c"),
+]
+
+
+def write_log(spark, folder, uploads):
+    """A folder with the made-up ``uploads``, one record each, in order of arrival."""
     place, key = ("town", "trees", "green", "all"), ("tree_code", ["genus", "tree_code"], "id", "geom", "POINT", 4326)
-    uploads = [
-        ("a1", 1, "Tilia", "1", "a"), ("b1", 1, "Acer", "1", "b"), ("a2", 2, None, "2", "a"), ("n1", 1, None, "5", "n"),
-        ("b2", 2, None, "2", "b"), ("n2", 1, None, "6", "n"), ("a3", 2, None, "3", "a"), ("b3", 2, None, "x", "c"),
-    ]
     start = dt.datetime(2024, 5, 1)
     write_tables(spark, folder, {
         "load_targets": ([(1, *place, "insert", ["genus", "height", "tree_code"], "none", *key), (2, *place, "update", ["height"], "none", *key)], TARGETS),
@@ -71,7 +74,12 @@ def chains(spark, tmp_path_factory):
     return folder
 
 
-def test_unrelated_chains_share_their_rounds(spark, chains, tmp_path):
+@pytest.fixture(scope="module")
+def chains(spark, tmp_path_factory):
+    return write_log(spark, str(tmp_path_factory.mktemp("chains")), UPLOADS)
+
+
+def test_chains_are_judged_and_applied_in_order(spark, chains, tmp_path):
     done = replay.Replay(loads.LoadRun(spark, chains), f"{tmp_path}/run")
     status = {r.upload_id: (r.seq, r.status, r.inserted, r.updated) for r in done.outcomes.collect()}
     assert status == {
@@ -79,7 +87,6 @@ def test_unrelated_chains_share_their_rounds(spark, chains, tmp_path):
         "b2": (5, "imported", 0, 1), "n2": (6, "duplicates", 0, 0), "a3": (7, "imported", 0, 1), "b3": (8, "missing_ids", 0, 0),
     }
     assert {r.id: (r.tree_code, r.height) for r in done.table("trees").collect()} == {7: ("u", "9"), 8: ("a", "3"), 9: ("b", "2"), 10: ("n", "5")}
-    assert done.rounds("trees") == 3
 
 
 def test_replay_resumes_after_a_stop_at_each_table_write(spark, chains, tmp_path, monkeypatch):
@@ -102,3 +109,33 @@ def test_replay_resumes_after_a_stop_at_each_table_write(spark, chains, tmp_path
             pass
     assert again == whole
     assert len(written) == len(set(written)) > 10
+
+
+def test_long_chains_need_no_more_steps_than_short_ones(spark, tmp_path):
+    steps = []
+    for n in (5, 50):
+        log = [("u000", 1, "Tilia", "0", "a")] + [(f"u{i:03d}", 2, None, str(i % 7), "a") for i in range(1, n)]
+        done = replay.Replay(loads.LoadRun(spark, write_log(spark, f"{tmp_path}/log{n}", log)), f"{tmp_path}/run{n}")
+        tree = {r.tree_code: r for r in done.table("trees").collect()}["a"]
+        assert (tree.height, tree.import_metadata.import_temp_table) == (str((n - 1) % 7), f"u{n - 1:03d}")
+        assert done.outcomes.where("status = 'imported' and inserted + updated = 1").count() == n
+        steps.append(len(list((tmp_path / f"run{n}").iterdir())))
+    assert steps[0] == steps[1]
+
+
+def test_key_verdicts_equal_a_plain_loop(spark):
+    rng = random.Random(9)
+    stored, rows, want = {"k0", "k1"}, [], {}
+    there = set(stored)
+    for seq in range(1, 250):
+        kind, writes = rng.choice(["insert", "insert", "insert", "update", "upsert"]), rng.random() < 0.9
+        keys = {f"k{rng.randrange(160)}" for _ in range(rng.randrange(1, 4))}
+        rows += [(seq, kind, [k], kind != "upsert", writes and kind != "update") for k in keys]
+        want[seq] = (kind == "insert" and bool(keys & there), kind == "update" and not keys <= there)
+        if writes and kind != "update" and not want[seq][0]:
+            there |= keys
+    schema = "seq long, kind string, token array<string>, asks boolean, brings boolean"
+    claims = spark.createDataFrame(rows, schema).where("asks or brings").cache()
+    first = existence.first_seen(claims, spark.createDataFrame([([k],) for k in stored], "token array<string>"), lambda name, make: materialize(make()))
+    found = {r.seq: (r._dups, r._missing) for r in existence.gate_facts(claims, first).collect()}
+    assert all(found.get(seq, (False, False)) == w for seq, w in want.items())

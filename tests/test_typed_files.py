@@ -110,8 +110,6 @@ def test_files_are_judged_and_applied_in_order_of_arrival(spark, lamps):
     assert tuple(rows[5].import_metadata) == ("ann", "a", START, "U")
     assert tuple(rows[6].import_metadata) == ("ann", "b", START + dt.timedelta(minutes=1), "U")
     assert tuple(rows[9].import_metadata) == ("ann", "r", START + dt.timedelta(minutes=17), "I")
-    # c waits for b, which waits for a; no chain is longer.
-    assert done.rounds("lamps") == 3
 
 
 def test_cells_that_do_not_cast_are_listed(spark, lamps):
