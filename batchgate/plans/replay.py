@@ -208,7 +208,7 @@ class Replay:
         return reduce(DataFrame.unionByName, parts)
 
 
-def _version(spark: SparkSession, folder: str) -> str:
+def version_of(spark: SparkSession, folder: str) -> str:
     """A name for the present files of the replay's input tables."""
     tables = ["load_targets", "load_rules", "genus_list", "upload_log", "tree_upload_rows", "upload_lines"]
     total = 0
@@ -226,7 +226,7 @@ def replayed(spark: SparkSession, folder: str) -> Replay:
     A finished replay is read from its tables, a stopped one goes on where it
     stopped, and changed input files begin a new one.
     """
-    return Replay(LoadRun(spark, folder), f"{work_dir(spark).rstrip('/')}/replay-{_version(spark, folder)}")
+    return Replay(LoadRun(spark, folder), f"{work_dir(spark).rstrip('/')}/replay-{version_of(spark, folder)}")
 
 
 def replay_upload_log(spark: SparkSession, folder: str) -> DataFrame:

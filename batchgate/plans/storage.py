@@ -51,13 +51,18 @@ def write_table(df: DataFrame, location: str) -> DataFrame:
     return spark.read.parquet(dest)
 
 
+def is_stored(spark: SparkSession, location: str) -> bool:
+    """Whether there is a table at ``location``."""
+    path, fs = _hadoop_path(spark, location)
+    return fs.exists(path)
+
+
 def stored(spark: SparkSession, location: str, make: Callable[[], DataFrame]) -> DataFrame:
     """The table at ``location``, which ``make`` gives if it is not there yet.
 
     A job that keeps each of its steps this way goes on, after a stop, with the first step it had not finished.
     """
-    path, fs = _hadoop_path(spark, location)
-    return spark.read.parquet(location) if fs.exists(path) else write_table(make(), location)
+    return spark.read.parquet(location) if is_stored(spark, location) else write_table(make(), location)
 
 
 def write_tree_stock(spark: SparkSession, folder: str) -> DataFrame:

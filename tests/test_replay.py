@@ -1,12 +1,11 @@
 """The ordered replay at once equals applying the uploads strictly one at a time, also after stops."""
 
-import datetime as dt
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from made_up import CELLS, GEOMETRY, LOG, META, RULES, TARGETS, write_tables
+from made_up import write_log
 
 from batchgate.operators import existence
 from batchgate.plans import loads, replay, storage
@@ -57,23 +56,6 @@ UPLOADS = [
 ]
 
 
-def write_log(spark, folder, uploads):
-    """A folder with the made-up ``uploads``, one record each, in order of arrival."""
-    place, key = ("town", "trees", "green", "all"), ("tree_code", ["genus", "tree_code"], "id", "geom", "POINT", 4326)
-    start = dt.datetime(2024, 5, 1)
-    write_tables(spark, folder, {
-        "load_targets": ([(1, *place, "insert", ["genus", "height", "tree_code"], "none", *key), (2, *place, "update", ["height"], "none", *key)], TARGETS),
-        "load_rules": ([], RULES),
-        "genus_list": ([], "genus string, family string, leaf_type string, max_height double"),
-        "tree_stock": ([(7, None, "9", None, "Ulmus", "u", None)], f"id long, geom {GEOMETRY}, height string, leaf_type string, genus string, tree_code string, import_metadata {META}"),
-        "footway_stock": ([], f"id long, geom {GEOMETRY}, highway string, name string, lit string, way_ref string, import_metadata {META}"),
-        "upload_log": ([(u, d, "import", "ann", ",", start + dt.timedelta(hours=i), start, "t.csv") for i, (u, d, *_) in enumerate(uploads)], LOG),
-        "tree_upload_rows": ([(u, 1, None, None, None, genus, height, None, code, None) for u, _, genus, height, code in uploads], CELLS),
-        "upload_lines": ([], "upload_id string, line_no long, line string"),
-    })
-    return folder
-
-
 @pytest.fixture(scope="module")
 def chains(spark, tmp_path_factory):
     return write_log(spark, str(tmp_path_factory.mktemp("chains")), UPLOADS)
