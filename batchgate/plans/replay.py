@@ -126,7 +126,8 @@ class Replay:
         run, layout, start = self.run, self.run.layouts[table], self.run.target(table)
         base_key = M.max_key(start, layout)
         key, new = F.col(layout.primary_key), F.col(f"{M.META}.action") == "I"
-        state, parts = start, []
+        nothing = start.where(F.lit(False)).select(F.lit("").alias("upload_id"), *layout.columns, F.lit(0).cast("long").alias("seq"))
+        state, parts = start, [nothing]
         for upload in self._open(table).select("seq", "dest_id").orderBy("seq").toLocalIterator():
             n, dests = upload.seq, [d for d in run.dests if d.dest_id == upload.dest_id]
             ready = self._open(table).where(F.col("seq") == n)
@@ -135,6 +136,8 @@ class Replay:
                 return run.at({table: state}, ready, dests).judged(ready).select("upload_id", "seq", "status")
 
             accepted = self._stored(f"{table}-verdicts/upload-{n:09d}", verdict).where("status = 'imported'")
+            if not accepted.limit(1).count():
+                continue
 
             def rows(state=state, accepted=accepted, dests=dests, n=n):
                 out = run.at({table: state}, accepted, dests).written(table, base_key).withColumn("seq", F.lit(n).cast("long"))

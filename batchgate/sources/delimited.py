@@ -1,18 +1,19 @@
 """Delimited text: raw uploaded files held as lines, and delimited files on storage.
 
 Raw files arrive as one row per physical line (``upload_id``, ``line_no``,
-``line``).  Parsing them stays line-parallel:
+``line``).  A file of any size is parsed by many tasks:
 
 1. Each line gets its quote transition: whether it ends inside a quoted field
    when entered outside quotes, and when entered inside one.  Both are
    whole-line regular expressions per separator, evaluated in the JVM.
-2. The state entering each line is the composition of the earlier
-   transitions, found with running window aggregates (last constant
-   transition, parity of flips since).
-3. A line entered outside quotes and not blank starts a record; the record
-   index is a running count.  Lines are grouped per record (a record rarely
-   spans more than two lines) and its fields are cut with one
-   ``regexp_extract_all``.
+2. Lines are taken in blocks.  Within a block, the state entering each line is
+   the composition of the earlier transitions, worked out for both states in
+   which the block can be entered.
+3. A block as a whole is again a transition.  Composing these few rows tells how
+   each block is entered, and how many records begin before it.
+4. A line entered outside quotes and not blank starts a record.  Lines are
+   grouped per record (a record rarely spans more than two lines), also across
+   blocks, and its fields are cut with one ``regexp_extract_all``.
 
 Field rules: a field starting with a double quote runs to the next lone quote
 (``""`` stands for one quote) and may span lines; text after the closing quote
@@ -30,7 +31,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchgate.config import SEPARATORS
+from batchgate.session import materialize
 
+#: Lines of a file that one task follows.
+BLOCK_LINES = 20_000
 BOM = "﻿"
 
 
@@ -72,6 +76,32 @@ def _rlike(c: Column, pattern: str) -> Column:
     return c.rlike(pattern)
 
 
+def with_quotes(lines: DataFrame) -> DataFrame:
+    """Add how each line ends when entered outside (``_out0``) or inside quotes (``_out1``; 1: inside), and whether it is blank."""
+    sep, line = F.col("separator"), F.col("line")
+    outside = _by_separator(sep, lambda s: _rlike(line, ends_inside_from_outside(s))).cast("int")
+    inside = _by_separator(sep, lambda s: _rlike(line, ends_inside_from_inside(s))).cast("int")
+    return lines.select("*", outside.alias("_out0"), inside.alias("_out1"), (line == "").alias("_blank"))
+
+
+def _entering(df: DataFrame, within: Sequence[str], order: str, outside: str, inside: str) -> DataFrame:
+    """Add the state entering each row if its group is entered outside (``_in0``) or inside quotes (``_in1``).
+
+    A row either forces a state, keeps it or flips it: the last forced state and the flips since decide.
+    """
+    before = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.sum((F.col(outside) > F.col(inside)).cast("int")).over(before)
+    df = df.withColumn("_flips", F.coalesce(flips, F.lit(0)))
+    forced = F.when(F.col(outside) == F.col(inside), F.struct(F.col(outside).alias("to"), F.col("_flips").alias("at")))
+    df = df.withColumn("_forced", F.last(forced, ignorenulls=True).over(before))
+
+    def state(start: int) -> Column:
+        since = F.col("_flips") - F.coalesce(F.col("_forced.at"), F.lit(0))
+        return ((F.coalesce(F.col("_forced.to"), F.lit(start)) + since) % 2).cast("int")
+
+    return df.withColumn("_in0", state(0)).withColumn("_in1", state(1)).drop("_flips", "_forced")
+
+
 def record_lines(lines: DataFrame) -> DataFrame:
     """Assign each non-blank physical line to its record.
 
@@ -80,28 +110,26 @@ def record_lines(lines: DataFrame) -> DataFrame:
     record with ``rec_idx`` (1 = header), ``exit_inside`` (the line ends inside
     a quoted field).
     """
-    sep = F.col("separator")
-    line = F.col("line")
-    t0 = _by_separator(sep, lambda s: _rlike(line, ends_inside_from_outside(s))).cast("int")
-    t1 = _by_separator(sep, lambda s: _rlike(line, ends_inside_from_inside(s))).cast("int")
-    df = lines.withColumn("_t0", t0).withColumn("_t1", t1)
-    is_const = F.col("_t0") == F.col("_t1")
-    is_flip = (F.col("_t0") == 1) & (F.col("_t1") == 0)
-    before = Window.partitionBy("upload_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    upto = Window.partitionBy("upload_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumn("_flips", F.coalesce(F.sum(is_flip.cast("int")).over(before), F.lit(0)))
-    df = df.withColumn(
-        "_last_const",
-        F.last(F.when(is_const, F.struct(F.col("_t0").alias("c"), F.col("_flips").alias("f"))), ignorenulls=True).over(before),
-    )
-    state = (F.coalesce(F.col("_last_const.c"), F.lit(0)) + (F.col("_flips") - F.coalesce(F.col("_last_const.f"), F.lit(0)))) % 2
-    df = df.withColumn("_in", state.cast("int"))
-    starts = (F.col("_in") == 0) & (F.col("line") != "")
-    df = df.withColumn("_start", starts.cast("int"))
-    df = df.withColumn("rec_idx", F.sum("_start").over(upto))
-    df = df.withColumn("exit_inside", F.when(F.col("_in") == 0, F.col("_t0")).otherwise(F.col("_t1")) == 1)
-    return df.filter((F.col("_in") == 1) | (F.col("line") != "")).filter(F.col("rec_idx") > 0).drop(
-        "_t0", "_t1", "_flips", "_last_const", "_in", "_start"
+    if "_out0" not in lines.columns:
+        lines = materialize(with_quotes(lines))
+    place = ["upload_id", "_block"]
+    df = _entering(lines.withColumn("_block", F.floor(F.col("line_no") / BLOCK_LINES)), place, "line_no", "_out0", "_out1")
+    upto = Window.partitionBy(*place).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    for entered in "01":
+        outside = F.col(f"_in{entered}") == 0
+        df = df.withColumn(f"_n{entered}", F.sum((outside & ~F.col("_blank")).cast("int")).over(upto))
+        df = df.withColumn(f"_exit{entered}", F.when(outside, F.col("_out0")).otherwise(F.col("_out1")))
+    ends = df.groupBy(*place).agg(F.max_by(F.struct("_exit0", "_exit1", "_n0", "_n1"), "line_no").alias("_end")).select(*place, "_end.*")
+    earlier = Window.partitionBy("upload_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    begun = F.sum(F.when(F.col("_in0") == 0, F.col("_n0")).otherwise(F.col("_n1"))).over(earlier)
+    blocks = _entering(ends, ["upload_id"], "_block", "_exit0", "_exit1").select(*place, F.col("_in0").alias("_from"), F.coalesce(begun, F.lit(0)).alias("_before"))
+
+    def found(name: str) -> Column:
+        return F.when(F.col("_from") == 0, F.col(f"_{name}0")).otherwise(F.col(f"_{name}1"))
+
+    numbered = df.join(blocks, place).withColumn("rec_idx", F.col("_before") + found("n")).withColumn("exit_inside", found("exit") == 1)
+    return numbered.where(((found("in") == 1) | ~F.col("_blank")) & (F.col("rec_idx") > 0)).select(
+        *[c for c in lines.columns if not c.startswith("_")], "rec_idx", "exit_inside"
     )
 
 
@@ -184,14 +212,25 @@ def malformed_records(records: DataFrame, header: DataFrame) -> DataFrame:
     return bad.unionByName(empty)
 
 
-def named_cells(records: DataFrame, header: DataFrame, cells: Sequence[str]) -> DataFrame:
-    """Records with one text column per named cell, found by header name (absent: null)."""
+def delimited_line(values: Sequence[Column], separator: str) -> Column:
+    """One record as text: null is an empty cell, and cells that hold the separator, a quote or a line feed are quoted."""
+
+    def cell(value: Column) -> Column:
+        text = value.cast("string")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(F.when(text.contains(separator) | text.contains('"') | text.contains("\n"), quoted).otherwise(text), F.lit(""))
+
+    return F.concat_ws(separator, *map(cell, values))
+
+
+def named_cells(records: DataFrame, header: DataFrame, cells: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Records with one text column per named cell, found by header name (absent: null), and the columns ``keep``."""
     j = records.join(header.select("upload_id", "header"), "upload_id")
     cols = []
     for c in cells:
         pos = F.array_position(F.col("header"), c)
         cols.append(F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int"))).cast("string").alias(c))
-    return j.select("upload_id", F.col("record_no").alias("row_no"), *cols)
+    return j.select("upload_id", F.col("record_no").alias("row_no"), *keep, *cols)
 
 
 def read_batch(

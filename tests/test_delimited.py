@@ -2,8 +2,10 @@
 
 import csv
 import io
+import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from batchgate.sources import delimited as D
@@ -67,3 +69,20 @@ def test_write_read_round_trip(spark):
         back = D.read_batch(spark, path, sep, df.columns).drop("_corrupt_record")
         assert sorted(back.collect()) == sorted(df.collect())
         assert back.filter(F.col("id").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("block", [1, 2, 7])
+def test_quoted_line_breaks_cross_the_edges_of_blocks(spark, block, monkeypatch):
+    monkeypatch.setattr(D, "BLOCK_LINES", block)
+    rng = random.Random(block)
+    cells = ["x", "", 'say "hi"', "two\nlines", "a\n\n\nb,c", '"', ",", "\n"]
+    files = {f"f{i}": [["id", "value"]] + [[str(n), rng.choice(cells)] for n in range(30)] for i in range(4)}
+    lines = []
+    for name, records in files.items():
+        out = io.StringIO()
+        csv.writer(out, lineterminator="\n").writerows(records)
+        lines += [(name, n, line) for n, line in enumerate(out.getvalue().split("\n")[:-1], 1)]
+    log = spark.createDataFrame([(name, ",") for name in files], "upload_id string, separator string")
+    found = D.read_upload_files(spark.createDataFrame(lines, "upload_id string, line_no long, line string"), log).collect()
+    for name, records in files.items():
+        assert [r.fields for r in sorted((r for r in found if r.upload_id == name), key=lambda r: r.record_no)] == records[1:]
