@@ -120,6 +120,8 @@ class Scorer:
 
     ``labelled`` has ``doc_id``, ``text`` and ``toxic``.  Without both labels
     there is nothing to learn and every score is the share of toxic labels.
+    The calibration uses a third of the documents that the trees have not seen;
+    with too few labels for that, both use all.
     """
 
     def __init__(self, labelled: DataFrame):
@@ -136,9 +138,12 @@ class Scorer:
                 ).coalesce(2),
                 "features",
             )
+            taught, checked = rows.where("not fold"), rows.where("fold")
+            if taught.select("label").distinct().count() < 2 or not checked.limit(1).count():
+                taught = checked = rows  # too few to set some apart
             trees = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, minInstancesPerNode=5, seed=7)
-            self.trees = trees.fit(rows.where("not fold"))
-            self.curve = IsotonicRegression(featuresCol="raw").fit(self._raw(rows.where("fold")))
+            self.trees = trees.fit(taught)
+            self.curve = IsotonicRegression(featuresCol="raw").fit(self._raw(checked))
 
     def _raw(self, rows: DataFrame) -> DataFrame:
         return self.trees.transform(rows).withColumn("raw", vector_to_array("probability")[1]).drop("prediction")
