@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from batchgate.llm.tables import read_table, settle
+from batchgate.operators.numbering import number_within
 from batchgate.session import new_location
 
 SHARDS = 40
 BUCKET_BYTES = 24_000_000
 SEED = 23
+#: Equal rows that stay together.
+COPIES = 1000
 #: What a row takes besides its text.
 ROW_BYTES = 16
 
@@ -29,22 +32,44 @@ def row_bytes() -> Column:
     return (F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES).cast("long")
 
 
+def _dealt(docs: DataFrame, buckets: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with ``_mark`` and ``_bucket``, and the number of rows in each bucket.
+
+    The bucket comes from a hash of the row.  Rows that are repeated very often
+    are numbered, and every COPIES of them go to a bucket of their own choice;
+    as they are equal, it does not matter which row gets which number.
+    """
+    marked = docs.withColumn("_mark", F.xxhash64(F.lit(seed), "doc_id", "text"))
+    counts = settle(marked.groupBy("_mark").count().where(F.col("count") > COPIES), "repeated")
+    if counts.limit(1).count():
+        often = marked.join(counts.select("_mark"), "_mark").withColumn("_row", F.monotonically_increasing_id())
+        often = settle(often, "often")  # stored, so that each row keeps its number
+        # The upper bits of the row's number tell its input partition, so no group is larger than one.
+        numbered = number_within(often, ["_mark"], "_row", "_copy", 1 << 33).withColumn("_copy", F.floor((F.col("_copy") - 1) / COPIES))
+        once = marked.join(counts, "_mark", "left_anti").withColumn("_copy", F.lit(0).cast("long"))
+        marked = once.unionByName(numbered.drop("_row"))
+    else:
+        marked = marked.withColumn("_copy", F.lit(0).cast("long"))
+    spread = F.when(F.col("_copy") == 0, F.col("_mark")).otherwise(F.xxhash64("_mark", "_copy"))
+    dealt = marked.withColumn("_bucket", F.pmod(spread, F.lit(buckets))).drop("_copy")
+    return dealt, dealt.groupBy("_bucket").count()
+
+
 def shuffled(docs: DataFrame, shards: int = SHARDS, bucket_bytes: int = BUCKET_BYTES, seed: int = SEED) -> DataFrame:
     """``docs`` (``doc_id``, ``text`` and any more columns) with ``shard`` and ``slot``, its place there from 0.
 
     The same rows get the same places in every run.  Null ids and texts are
-    placed like others; repeated rows are placed one by one.
+    placed like others; repeated rows are placed one by one.  Columns of
+    ``docs`` that are already named ``shard`` or ``slot`` are returned as
+    ``given_shard`` and ``given_slot``.
     """
-    mark = F.xxhash64(F.lit(seed), "doc_id", "text")
-    marks = settle(docs.select(mark.alias("_mark"), row_bytes().alias("_bytes")), "marks")
-    total = marks.agg(F.count("*").alias("rows"), F.coalesce(F.sum("_bytes"), F.lit(0)).alias("bytes")).first()
+    docs = docs.withColumnsRenamed({c: f"given_{c}" for c in docs.columns if c in ("shard", "slot")})
+    total = docs.agg(F.count("*").alias("rows"), F.coalesce(F.sum(row_bytes()), F.lit(0)).alias("bytes")).first()
     buckets = max(1, -(-total.bytes // bucket_bytes))
-    bucket = F.pmod("_mark", F.lit(buckets))
+    dealt, counts = _dealt(docs, buckets, seed)
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     # One small row for each bucket of rows, so a fixed tiny share of the corpus.
-    offsets = marks.groupBy(bucket.alias("_bucket")).count().select(
-        "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first")
-    )
+    offsets = settle(counts.select("_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first")), "offsets")
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in docs.schema)}, _place long"
 
     def shuffle(rows: pa.Table) -> pa.Table:
@@ -54,7 +79,7 @@ def shuffled(docs: DataFrame, shards: int = SHARDS, bucket_bytes: int = BUCKET_B
         place = pa.array(rows["_first"][0].as_py() + np.arange(len(rows)))
         return rows.take(pa.array(order)).drop_columns(["_mark", "_bucket", "_first"]).append_column("_place", place)
 
-    scattered = docs.withColumn("_mark", mark).withColumn("_bucket", bucket).join(F.broadcast(offsets), "_bucket")
+    scattered = dealt.join(offsets, "_bucket")
     ordered = scattered.select(*docs.columns, "_mark", "_bucket", "_first").groupBy("_bucket").applyInArrow(shuffle, schema)
     shard = F.floor(F.col("_place") * shards / F.lit(max(1, total.rows))).cast("int")
     first = F.ceil(F.col("shard") * F.lit(total.rows) / shards)
