@@ -241,15 +241,17 @@ def _by_hashes(stretches: DataFrame, length: int) -> DataFrame:
 
 def repeated_ranges(texts: DataFrame, length: int = LENGTH, gram: int = GRAM, crowd: int = CROWD) -> DataFrame:
     """Per ``key`` of ``texts`` (``key``, binary ``data``) the ``ranges`` of starts whose string also starts elsewhere."""
+    # A very common part or kind makes one key of these joins large.  Spark divides such a key between tasks if both
+    # sides are read from tables, hence the small tables of counts.
     stretches = settle(find_stretches(texts, length, gram), "stretches")
-    again = stretches.groupBy("part").count().where("count > 1").select("part")
+    again = settle(stretches.groupBy("part").count().where("count > 1").select("part"), "again")
     shared = settle(stretches.join(again, "part"), "shared")
-    kinds = shared.groupBy("part", "kind").agg(F.count("*").alias("n"), F.min(F.struct("key", "start", "size")).alias("at"))
+    kinds = settle(shared.groupBy("part", "kind").agg(F.count("*").alias("n"), F.min(F.struct("key", "start", "size")).alias("at")), "kinds")
     mixed = kinds.groupBy("part").agg((F.count("*") > crowd).alias("crowded"), F.count("*").alias("kinds")).where("kinds > 1")
-    compared = settle(_texts_of(kinds.join(mixed, "part"), texts, length), "compared")
+    compared = settle(_texts_of(kinds.join(settle(mixed, "mixed"), "part"), texts, length), "compared")
     found = _by_suffixes(compared.where("not crowded"), length).union(_by_hashes(compared.where("crowded"), length))
     whole = kinds.where("n > 1").select("part", "kind", F.array(F.struct(F.lit(0).alias("first"), (F.col("at.size") - 1).alias("last"))).alias("ranges"))
-    known = found.join(whole.select("part", "kind"), ["part", "kind"], "left_anti").union(whole)
+    known = settle(found.join(whole.select("part", "kind"), ["part", "kind"], "left_anti").union(whole), "known")
     placed = shared.join(known, ["part", "kind"]).select(
         "key", F.transform("ranges", lambda r: F.struct((F.col("start") + r["first"]).alias("first"), (F.col("start") + r["last"]).alias("last"))).alias("r")
     )

@@ -146,6 +146,19 @@ def test_shards_hold_all_rows_evenly_and_alike_each_time(docs, rows):
     assert first[key].sort_values("doc_id").values.tolist() == again[key].sort_values("doc_id").values.tolist()
 
 
+def test_rows_that_repeat_thousands_of_times_fill_no_bucket_alone(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "COPIES", 100)
+    made = [(7, "the same row", 1, "a")] * 4000 + [(i, f"text {i}", i, "b") for i in range(2000)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, shard long, slot string").repartition(6)
+    dealt, counts = sharding._dealt(docs.select("doc_id", "text"), 30, 1)
+    sizes = {r._bucket: r["count"] for r in counts.collect()}
+    assert max(sizes.values()) < 1000 and sizes == {r._bucket: r["count"] for r in dealt.repartition(3).groupBy("_bucket").count().collect()}
+    found = sharding.shuffled(docs, 8, 5000).toPandas()
+    assert list(found.columns) == ["doc_id", "text", "given_shard", "given_slot", "shard", "slot"]
+    assert sorted(zip(found.shard, found.slot)) == [(s, n) for s in range(8) for n in range(750)]
+    assert sorted(found.given_shard) == sorted(m[2] for m in made)
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(1)
     made = [(i, "w " * rng.randrange(1, 400), ["a", "b", "c", None][min(3, i % 9)]) for i in range(900)]
@@ -247,3 +260,11 @@ def test_toxicity_separates_insults(spark):
     assert ((scored.score >= toxicity.THRESHOLD) == (scored.toxic == 1)).mean() > 0.99
     kept = toxicity.drop_toxic(frame.withColumn("score", F.lit("own")), frame)
     assert kept.columns == ["doc_id", "text", "toxic", "score"] and 950 <= kept.count() <= 970
+
+
+@pytest.mark.parametrize("count", [1, 2, 3, 4])
+def test_toxicity_learns_from_very_few_labels(spark, count):
+    made = [(i, "you stupid fool" if i % 2 else "a quiet garden", i % 2) for i in range(40)]
+    frame = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    scored = toxicity.fit(frame, frame.where(~toxicity.held_out(F.col("doc_id"))).orderBy("doc_id").limit(count)).score(frame).collect()
+    assert len(scored) == 40 and all(0 <= r.score <= 1 for r in scored)
