@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchgate.functions.times import micros
@@ -28,8 +28,8 @@ from batchgate.operators import merge as M
 from batchgate.operators.fold import ordered_writes
 from batchgate.operators.numbering import number_within, offsets_by_order
 from batchgate.plans.loads import LoadRun, written_counts
-from batchgate.plans.storage import stored
-from batchgate.session import work_dir
+from batchgate.plans.storage import stored, write_table
+from batchgate.session import new_location, work_dir
 from batchgate.sources.tables import TARGETS
 
 #: Bits of a new row's provisional id that hold its rank within its upload.
@@ -252,6 +252,32 @@ def replay_affected_keys(spark: SparkSession, folder: str) -> DataFrame:
     return replayed(spark, folder).affected
 
 
+def versions(replay: Replay, table: str) -> DataFrame:
+    """Every state that each row of ``table`` had during the replay, numbered from 1, and what set it from when to when.
+
+    The state at the start has no upload, action or beginning; the last state has no end.
+    """
+    layout = replay.run.layouts[table]
+    received = replay.run.uploads.select("upload_id", F.col("received_at").alias("valid_from"))
+    states = replay.run.target(table).withColumn("seq", F.lit(0).cast("long"))
+    written = replay.written(table)
+    if written is not None:
+        written = written.join(received, "upload_id").withColumn("action", F.col(f"{M.META}.action"))
+        states = states.unionByName(written, allowMissingColumns=True)
+    else:
+        states = states.select("*", *[F.lit(None).cast(t).alias(c) for c, t in (("upload_id", "string"), ("action", "string"), ("valid_from", "timestamp_ntz"))])
+    history = Window.partitionBy(layout.primary_key).orderBy("seq")
+    return states.select(
+        layout.primary_key, F.row_number().over(history).alias("version"), "upload_id", "action", "valid_from",
+        F.lead("valid_from").over(history).alias("valid_to"), layout.geometry_column, *layout.attributes,
+    )
+
+
+def tree_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state each stored tree had during the ordered replay, written as a table."""
+    return write_table(versions(replayed(spark, folder), "trees"), new_location(spark, "tree-versions"))
+
+
 def login_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per login: uploads sent, checked, imported and refused, and the rows they wrote in the replay."""
     uploads = LoadRun(spark, folder).uploads.select("upload_id", "login", "action")

@@ -108,6 +108,11 @@ def import_typed_files(spark: SparkSession, folder: str) -> DataFrame:
     return import_files(spark, folder, "lamps").table("lamps")
 
 
+def typed_import_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each lamp file's place in the order of arrival, its status and the numbers of lamps it wrote."""
+    return import_files(spark, folder, "lamps").outcomes
+
+
 def typed_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Every target-field cell of well-formed lamp files that does not read as its column's type."""
     run = FileRun(spark, folder, "lamps")

@@ -1,5 +1,6 @@
 """The ordered replay at once equals applying the uploads strictly one at a time, also after stops."""
 
+import datetime as dt
 import random
 
 import pytest
@@ -71,6 +72,23 @@ def test_chains_are_judged_and_applied_in_order(spark, chains, tmp_path):
     assert {r.id: (r.tree_code, r.height) for r in done.table("trees").collect()} == {7: ("u", "9"), 8: ("a", "3"), 9: ("b", "2"), 10: ("n", "5")}
 
 
+def test_every_state_of_a_tree_is_kept(spark, chains, small):
+    rows = {(r.tree_code, r.version): r for r in replay.tree_versions(spark, chains).collect()}
+    hour = {u: dt.datetime(2024, 5, 1, i) for i, (u, *_) in enumerate(UPLOADS)}
+    shown = {k: (r.height, r.upload_id, r.action, r.valid_from, r.valid_to) for k, r in rows.items()}
+    assert shown == {
+        ("u", 1): ("9", None, None, None, None),
+        ("a", 1): ("1", "a1", "I", hour["a1"], hour["a2"]), ("a", 2): ("2", "a2", "U", hour["a2"], hour["a3"]), ("a", 3): ("3", "a3", "U", hour["a3"], None),
+        ("b", 1): ("1", "b1", "I", hour["b1"], hour["b2"]), ("b", 2): ("2", "b2", "U", hour["b2"], None),
+        ("n", 1): ("5", "n1", "I", hour["n1"], None),
+    }
+    kept = replay.tree_versions(spark, small)
+    values = ["id", "geom", "height", "leaf_type", "genus", "tree_code"]
+    assert _rows(kept.where("valid_to is null").select(values)) == _rows(replay.replay_upload_log(spark, small).select(values))
+    wrote = replay.replay_affected_keys(spark, small).where("table_name = 'trees'").select("upload_id", "id", "action")
+    assert _rows(kept.where("upload_id is not null").select("upload_id", "id", "action")) == _rows(wrote)
+
+
 def test_replay_resumes_after_a_stop_at_each_table_write(spark, chains, tmp_path, monkeypatch):
     whole = _results(replay.Replay(loads.LoadRun(spark, chains), f"{tmp_path}/whole"))
     write, written = storage.write_table, []
