@@ -5,7 +5,7 @@ Each upload is judged or applied alone against the stored table as given.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 from batchgate.functions.times import to_second
 from batchgate.operators import keys as K
 from batchgate.operators import merge as M
-from batchgate.operators.staging import by_destination
-from batchgate.plans.tree_uploads import TreeBatch
+from batchgate.operators.key_search import key_candidates
+from batchgate.operators.nearby import nearest_within
+from batchgate.operators.staging import by_destination, stage_columns
+from batchgate.plans.tree_uploads import TREE_CELLS, TreeBatch
 from batchgate.sources.tables import LoadFolder
 
 TREE_LAYOUT = M.Layout("id", "geom", ("height", "leaf_type", "genus", "tree_code"))
 FOOTWAY_LAYOUT = M.Layout("id", "geom", ("highway", "name", "lit", "way_ref"))
+#: A new tree this close to a stored one is probably the same tree.
+NEARBY_METRES = 5.0
 
 
 class TreeLoads(TreeBatch):
@@ -31,8 +35,7 @@ class TreeLoads(TreeBatch):
     @cached_property
     def records(self) -> DataFrame:
         """Staged records with their built geometry."""
-        g = self.geometry().select("upload_id", "row_no", "geom")
-        return self.staged.join(g, ["upload_id", "row_no"])
+        return self.staged.withColumn("geom", self.built_geometry())
 
     def dests_of(self, import_type: str):
         return [d for d in self.tree_destinations if d.import_type == import_type]
@@ -108,6 +111,20 @@ def target_key_check(spark: SparkSession, folder: str) -> DataFrame:
     return out.distinct()
 
 
+def target_key_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Smallest column sets that identify a stored row, to choose a destination's business key.
+
+    A key that two stored rows share blocks every import into the table.
+    """
+    src = LoadFolder(spark, folder)
+    parts = []
+    for name, stored_as in (("trees", "tree_stock"), ("footways", "footway_stock"), ("lamps", "lamp_stock")):
+        table = src.table(stored_as)
+        columns = [c for c in table.columns if c not in ("id", "geom", M.META)]
+        parts.append(key_candidates(table, columns).select(F.lit(name).alias("table_name"), "key_columns", "n_without_key"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def duplicate_upload_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Per tree upload: ids of records whose business key (null read as empty) is already stored."""
     tl = TreeLoads(spark, folder)
@@ -164,6 +181,34 @@ def code_genus_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return j.filter(~same).select("upload_id", "row_no", "tree_code", "genus", "stored_genera")
 
 
+def _point(geom: str) -> list:
+    """``lon`` and ``lat`` of a point geometry; null for other kinds and for empty points."""
+    vertex = F.when(F.col(f"{geom}.kind") == "POINT", F.try_element_at(F.flatten(F.flatten(f"{geom}.coords")), F.lit(1)))
+    return [F.try_element_at(vertex, F.lit(i)).alias(name) for i, name in ((1, "lon"), (2, "lat"))]
+
+
+def nearby_stored_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploaded trees with a new business key at most five metres from a stored tree.
+
+    Such a record is probably a tree that is stored already under another code,
+    which no key check can see.  One row per record, with the nearest stored tree.
+    """
+    tl = TreeLoads(spark, folder)
+    coded = tl.attached.withColumn("code", F.col("tree_code"))
+    records = stage_columns(coded, tl.tree_destinations, TREE_CELLS).withColumn("geom", tl.built_geometry())
+    parts = []
+    for fields in sorted({d.duplicate_check_fields for d in tl.tree_destinations}):
+        ids = [d.dest_id for d in tl.tree_destinations if d.duplicate_check_fields == fields]
+        own = records.where(F.col("dest_id").isin(ids)).select("upload_id", "row_no", "code", *_point("geom"), *fields)
+        stored = tl.target.select(*fields).dropna().distinct()
+        parts.append(own.join(stored, list(fields), "left_anti").select("upload_id", "row_no", "code", "lon", "lat"))
+    new = reduce(DataFrame.unionByName, parts).dropna(subset=["lon", "lat"])
+    stored = tl.target.select(F.col("id").alias("place_id"), *_point("geom"))
+    return new.join(nearest_within(new, stored, NEARBY_METRES), ["lon", "lat"]).select(
+        "upload_id", "row_no", F.col("code").alias("tree_code"), "distance_m", F.col("place_id").alias("stored_id")
+    )
+
+
 def _with_upload_columns(df: DataFrame) -> DataFrame:
     return df.select("upload_id", "row_no", *TREE_LAYOUT.columns)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchgate.functions.geometry import build_geometry, geometry_input_present
@@ -55,10 +55,14 @@ class TreeBatch:
         rows = self.src.table("tree_upload_rows")
         return normalize_cells(distinct_records(rows), TREE_UPLOAD_CELLS)
 
+    @cached_property
+    def attached(self) -> DataFrame:
+        """Normalized records of tree destinations, with their ``dest_id``."""
+        return attach_destination(self.normalized, self.src.uploads(), self.tree_destinations, "trees")
+
     @cached_property
     def staged(self) -> DataFrame:
-        rec = attach_destination(self.normalized, self.src.uploads(), self.tree_destinations, "trees")
-        staged = stage_columns(rec, self.tree_destinations, TREE_CELLS)
+        staged = stage_columns(self.attached, self.tree_destinations, TREE_CELLS)
         return staged.select("upload_id", "row_no", "dest_id", *TREE_CELLS)
 
     @cached_property
@@ -79,13 +83,16 @@ class TreeBatch:
     def batches(self) -> DataFrame:
         return self.staged.select("upload_id", "dest_id").distinct()
 
-    def geometry(self) -> DataFrame:
+    def built_geometry(self) -> Column:
+        """The geometry of a staged record, by the source and SRID of its destination."""
         src = by_destination(self.tree_destinations, lambda d: F.lit(d.geometry_source))
         srid = by_destination(self.tree_destinations, lambda d: F.lit(d.srid))
-        s = self.staged
-        return s.select(
-            "upload_id", "row_no", "dest_id",
-            build_geometry(src, F.col("longitude"), F.col("latitude"), F.col("wkt"), srid).alias("geom"),
+        return build_geometry(src, F.col("longitude"), F.col("latitude"), F.col("wkt"), srid)
+
+    def geometry(self) -> DataFrame:
+        src = by_destination(self.tree_destinations, lambda d: F.lit(d.geometry_source))
+        return self.staged.select(
+            "upload_id", "row_no", "dest_id", self.built_geometry().alias("geom"),
             geometry_input_present(src, F.col("longitude"), F.col("latitude"), F.col("wkt")).alias("has_input"),
             src.alias("geometry_source"),
         )
