@@ -89,20 +89,24 @@ def _wkt_from_kind(wkt: Column, kind: Column, srid: Column | int) -> Column:
     srid_col = srid if isinstance(srid, Column) else F.lit(srid)
     coords = F.call_function("bg_wkt_coords", wkt)
     base = F.regexp_replace(kind, "Z$", "")
-    closed = F.expr(rings_closed_sql("c"))
     valid = kind.isNotNull() & (~base.isin("POLYGON", "MULTIPOLYGON") | F.forall(coords, lambda p: F.forall(p, lambda r: F.element_at(r, 1) == F.element_at(r, -1))))
-    del closed
     return F.when(
         valid,
         F.struct(base.alias("kind"), srid_col.cast("int").alias("srid"), coords.alias("coords")),
     )
 
 
-def lonlat_geometry(lon: Column, lat: Column, srid: Column | int) -> Column:
-    """A point when both texts are finite reals by the grammar; otherwise null."""
+def lonlat_geometry(lon: Column, lat: Column, srid: Column | int, float32: bool = False) -> Column:
+    """A point when both texts are finite reals by the grammar; otherwise null.
+
+    ``float32`` rounds both numbers to single precision, about half a metre at
+    these latitudes, to match tables whose coordinates were stored that way.
+    """
     srid_col = srid if isinstance(srid, Column) else F.lit(srid)
     x = F.call_function("as_real", lon)
     y = F.call_function("as_real", lat)
+    if float32:
+        x, y = x.cast("float").cast("double"), y.cast("float").cast("double")
     finite = (
         x.isNotNull() & y.isNotNull()
         & ~F.isnan(x) & ~F.isnan(y)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -65,11 +65,31 @@ def coalesced_key(fields: Sequence[str], prefix: str = "") -> list[Column]:
     return [F.coalesce(F.col(f"{prefix}{f}").cast("string"), F.lit("")).alias(f"_k{i}") for i, f in enumerate(fields)]
 
 
-def id_list_summary(ids: DataFrame, batches: DataFrame, count_name: str, list_name: str, batch: str = "upload_id") -> DataFrame:
-    """Per batch: distinct count of ``_id`` and the ids sorted and joined with ', ' (null when none)."""
-    per = ids.select(batch, "_id").distinct().groupBy(batch).agg(
-        F.count(F.lit(1)).alias(count_name), F.array_join(_sorted_list("_id"), ", ").alias(list_name)
-    )
+def first_ids(rows: DataFrame, group: Sequence[str], id_col: str, max_ids: int) -> DataFrame:
+    """The ``max_ids`` rows of each group whose id comes first as text; rows without an id are left out.
+
+    Spark cuts each partition down to its own first rows before it shuffles
+    them, so a group of any size sends few rows to one task.  It does so up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default.
+    """
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(id_col))
+    return rows.where(F.col(id_col).isNotNull()).withColumn("_place", place).where(F.col("_place") <= max_ids).drop("_place")
+
+
+def id_list_summary(
+    ids: DataFrame, batches: DataFrame, count_name: str, list_name: str, batch: str = "upload_id", max_ids: int | None = None
+) -> DataFrame:
+    """Per batch: distinct count of ``_id`` and the ids sorted and joined with ', ' (null when none).
+
+    ``max_ids`` keeps only the first ids of each list; the count stays exact.
+    """
+    each = ids.select(batch, "_id").distinct()
+    listed = F.array_join(_sorted_list("_id"), ", ").alias(list_name)
+    if max_ids is None:
+        per = each.groupBy(batch).agg(F.count(F.lit(1)).alias(count_name), listed)
+    else:
+        counts = each.groupBy(batch).agg(F.count(F.lit(1)).alias(count_name))
+        per = counts.join(first_ids(each, [batch], "_id", max_ids).groupBy(batch).agg(listed), batch, "left")
     out = batches.select(batch).distinct().join(per, batch, "left")
     return out.select(batch, F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name), F.col(list_name))
 

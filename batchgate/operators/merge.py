@@ -94,14 +94,20 @@ def match_stored(records: DataFrame, target: DataFrame, dests: Sequence[Destinat
     return out
 
 
-def changed_columns(dests: Sequence[Destination], layout: Layout) -> Column:
-    """Sorted names of the written columns that differ null-safe between record and stored row."""
+def changed_columns(dests: Sequence[Destination], layout: Layout, null_safe: bool = True) -> Column:
+    """Sorted names of the written columns that differ between record and stored row.
+
+    A change to or from null counts, unless ``null_safe`` is false.
+    """
+
+    def differ(new: str, old: str) -> Column:
+        return ~F.col(new).eqNullSafe(F.col(old)) if null_safe else F.col(new) != F.col(old)
 
     def per_dest(d: Destination) -> Column:
-        flags = [F.when(~F.col(c).eqNullSafe(F.col(f"s_{c}")), F.lit(c)) for c in d.target_fields if c in layout.attributes]
+        flags = [F.when(differ(c, f"s_{c}"), F.lit(c)) for c in d.target_fields if c in layout.attributes]
         if d.geometry_source != "none":
             g = layout.geometry_column
-            flags.append(F.when(~F.col("geom").eqNullSafe(F.col(f"s_{g}")), F.lit(g)))
+            flags.append(F.when(differ("geom", f"s_{g}"), F.lit(g)))
         return F.array_sort(F.array_compact(F.array(*flags))) if flags else F.array().cast("array<string>")
 
     return by_destination(dests, per_dest)

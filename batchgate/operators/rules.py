@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchgate.config import Destination, Rule
+from batchgate.operators.keys import first_ids
 
 # The value may hold calls nested two deep, such as try_cast(trim(lower(height)) AS double).
 _VALUE = r"(?:[^()]|\((?:[^()]|\([^()]*\))*\))+?"
@@ -172,13 +173,23 @@ def failure_rows(
     return out.select(*key, F.col("rule_id").cast("int").alias("rule_id"), code_of.alias("code"), "id_value", F.col("n_pairs").cast("long").alias("n_pairs"))
 
 
-def failure_counts(failures: DataFrame, group: Sequence[str], pairs: bool = False) -> DataFrame:
+def failure_counts(failures: DataFrame, group: Sequence[str], pairs: bool = False, max_ids: int | None = None) -> DataFrame:
     """Per ``group`` and rule: nb_lines (failing records) and ids (non-null, sorted, repeats kept).
 
+    ``max_ids`` keeps only the first ids of each list, so that no task holds a
+    whole list; the counts stay exact.
+
     With ``pairs`` the ids hold one entry per failing lookup pair and nb_pairs
     is added.  Lists are built with partial aggregation; strings sort by code
     point because Spark compares their UTF-8 bytes.
     """
+    if max_ids is not None:
+        by = [*group, "rule_id", "code"]
+        listed = failure_counts(first_ids(failures.withColumn("n_pairs", F.least("n_pairs", F.lit(max_ids))), by, "id_value", max_ids), group, pairs)
+        counts = failures.groupBy(*by).agg(F.sum("n_pairs").cast("long").alias("nb_pairs"), F.count(F.lit(1)).alias("nb_lines"))
+        ids = F.coalesce(F.slice("ids", 1, max_ids), F.array().cast("array<string>")).alias("ids")
+        out = counts.join(listed.select(*by, "ids"), by, "left")
+        return out.select(*by, *(["nb_pairs"] if pairs else []), "nb_lines", ids)
     ids = F.when(F.col("id_value").isNotNull(), F.array_repeat(F.col("id_value"), F.col("n_pairs").cast("int"))) if pairs else None
     aggs = [F.count(F.lit(1)).alias("nb_lines")]
     if pairs:
@@ -192,20 +203,28 @@ def rule_report(
     failures: DataFrame,
     applicable_frame: DataFrame,
     batches: DataFrame,
+    on_rule_error: str = "report",
+    max_ids: int | None = None,
 ) -> DataFrame:
     """Per batch and applicable rule that is broken or cannot be evaluated.
 
     ``batches`` holds (upload_id, dest_id) of the batches to report on.
     Broken rules carry nb_lines and the sorted ids; rules that cannot be
-    evaluated carry status ``error`` and null counts.
+    evaluated carry status ``error`` and null counts; with ``on_rule_error``
+    set to ``skip`` they are left out, so they refuse no upload.  ``max_ids``
+    bounds the lists of ids.
     """
-    counts = failure_counts(failures, ["upload_id"]).drop("code")
+    if on_rule_error not in ("report", "skip"):
+        raise ValueError(f"on_rule_error is 'report' or 'skip', not {on_rule_error!r}")
+    counts = failure_counts(failures, ["upload_id"], max_ids=max_ids).drop("code")
     ar = F.broadcast(applicable_frame)
     broken = (
         counts.join(batches.select("upload_id", "dest_id"), "upload_id")
         .join(ar.filter("evaluable"), ["dest_id", "rule_id"])
         .select("upload_id", "rule_id", "criteria_type", "code", "shown_text", F.lit("broken").alias("status"), F.col("nb_lines").cast("long").alias("nb_lines"), "ids")
     )
+    if on_rule_error == "skip":
+        return broken
     errors = batches.select("upload_id", "dest_id").join(ar.filter(~F.col("evaluable")), "dest_id").select(
         "upload_id", "rule_id", "criteria_type", "code", "shown_text", F.lit("error").alias("status"),
         F.lit(None).cast("long").alias("nb_lines"), F.lit(None).cast("array<string>").alias("ids"),
