@@ -17,6 +17,7 @@ from batchgate.operators.key_search import key_candidates
 from batchgate.operators.nearby import nearest_within
 from batchgate.operators.staging import by_destination, stage_columns
 from batchgate.plans.tree_uploads import TREE_CELLS, TreeBatch
+from batchgate.session import materialize
 from batchgate.sources.tables import LoadFolder
 
 TREE_LAYOUT = M.Layout("id", "geom", ("height", "leaf_type", "genus", "tree_code"))
@@ -202,7 +203,8 @@ def nearby_stored_trees(spark: SparkSession, folder: str) -> DataFrame:
         own = records.where(F.col("dest_id").isin(ids)).select("upload_id", "row_no", "code", *_point("geom"), *fields)
         stored = tl.target.select(*fields).dropna().distinct()
         parts.append(own.join(stored, list(fields), "left_anti").select("upload_id", "row_no", "code", "lon", "lat"))
-    new = reduce(DataFrame.unionByName, parts).dropna(subset=["lon", "lat"])
+    # Stored once: the search and the last join both read it, and filters on it would repeat the parsing of geometries.
+    new = materialize(reduce(DataFrame.unionByName, parts)).dropna(subset=["lon", "lat"])
     stored = tl.target.select(F.col("id").alias("place_id"), *_point("geom"))
     return new.join(nearest_within(new, stored, NEARBY_METRES), ["lon", "lat"]).select(
         "upload_id", "row_no", F.col("code").alias("tree_code"), "distance_m", F.col("place_id").alias("stored_id")
