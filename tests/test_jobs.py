@@ -7,24 +7,35 @@ from pyspark.sql import functions as F
 from batchgate.operators.keys import no_null_part
 from batchgate.plans import loads, tree_keys, tree_uploads
 
-JOBS = [
-    tree_uploads.normalize_upload_cells, tree_uploads.stage_upload_rows, tree_uploads.applicable_rules,
-    tree_uploads.rule_failure_rows, tree_uploads.rule_report, tree_uploads.rule_failure_summary,
-    tree_uploads.type_conformance_profile, tree_uploads.upload_column_profile, tree_uploads.build_upload_geometry,
-    tree_uploads.geometry_validity_by_upload, tree_uploads.cast_upload_rows, tree_keys.unique_id_check,
-    tree_keys.batch_key_repeats, tree_keys.target_key_check, tree_keys.duplicate_upload_keys,
-    tree_keys.missing_upload_ids, tree_keys.changed_upload_rows, tree_keys.code_genus_conflicts,
-    tree_keys.merge_insert_uploads, tree_keys.merge_update_uploads, tree_keys.merge_upsert_uploads,
-    tree_keys.provenance_summary, loads.read_upload_files, loads.audit_upload_headers,
-    loads.malformed_upload_records, loads.upload_header_groups, loads.check_uploads, loads.upload_outcomes,
-]
+RECORD, UPLOAD = ["upload_id", "row_no"], ["upload_id"]
+#: Each job, and the columns that name one row of its result.
+JOBS = {
+    tree_uploads.normalize_upload_cells: RECORD, tree_uploads.stage_upload_rows: RECORD,
+    tree_uploads.applicable_rules: ["dest_id", "rule_id"], tree_uploads.rule_failure_rows: [*RECORD, "rule_id"],
+    tree_uploads.rule_report: [*UPLOAD, "rule_id"], tree_uploads.rule_failure_summary: ["dest_id", "rule_id"],
+    tree_uploads.type_conformance_profile: [*UPLOAD, "column_name"], tree_uploads.upload_column_profile: [*UPLOAD, "column_name"],
+    tree_uploads.build_upload_geometry: RECORD, tree_uploads.geometry_validity_by_upload: UPLOAD,
+    tree_uploads.cast_upload_rows: UPLOAD, tree_keys.unique_id_check: UPLOAD,
+    tree_keys.batch_key_repeats: [*UPLOAD, "key_values"], tree_keys.target_key_check: ["table_name", "key_values"],
+    tree_keys.duplicate_upload_keys: UPLOAD, tree_keys.missing_upload_ids: UPLOAD,
+    tree_keys.changed_upload_rows: [*RECORD, "id"], tree_keys.code_genus_conflicts: RECORD,
+    tree_keys.merge_insert_uploads: RECORD, tree_keys.merge_update_uploads: [*UPLOAD, "id"],
+    tree_keys.merge_upsert_uploads: [*UPLOAD, "id"], tree_keys.provenance_summary: ["import_temp_table", "action", "import_login"],
+    loads.read_upload_files: [*UPLOAD, "record_no"], loads.audit_upload_headers: UPLOAD,
+    loads.malformed_upload_records: [*UPLOAD, "record_no"], loads.upload_header_groups: ["separator", "header"],
+    loads.check_uploads: UPLOAD, loads.upload_outcomes: UPLOAD,
+}
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
-def test_runs_on_odd_rows(spark, odd, job):
-    df = job(spark, odd)
-    assert df.count() >= 0
-    assert df.columns
+def test_odd_rows_are_named_once(spark, odd, job):
+    """Nulls, repeated rows and repeated keys in the tables never give two rows of one name."""
+    per_name = job(spark, odd).groupBy(*JOBS[job]).count()
+    n_names, most = per_name.agg(F.count("*"), F.max("count")).first()
+    if job is tree_keys.target_key_check:
+        assert n_names == 0  # no stored row of this folder repeats a business key
+    else:
+        assert n_names > 0 and most == 1
 
 
 def test_normalized_cells_match_sql(spark, small):
