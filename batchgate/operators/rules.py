@@ -6,7 +6,8 @@ is FALSE; NULL passes.  Every row-level rule of every destination runs in one
 projection: each record yields the array of rule ids it breaks, which is
 exploded, so the batch is scanned once whatever the number of rules.  Rules
 joined with a lookup table run as one join each; conditions of the form
-``NOT (t.k = o.k AND ...)`` plan as equi-joins.
+``NOT (t.k = o.k AND ...)`` plan as equi-joins.  A large lookup table whose
+rows each concern a range of numbers is given as a ``RangeLookup``.
 
 Dialect: ``is_given_type(value, type)`` tests the loader's type grammar, and
 ``try_cast(x AS double)`` reads ``x`` by the grammar's real type (null unless
@@ -27,9 +28,11 @@ from pyspark.sql import types as T
 
 from batchgate.config import Destination, Rule
 from batchgate.operators.keys import first_ids
+from batchgate.operators.ranges import RangeLookup, join_ranges
 
 # The value may hold calls nested two deep, such as try_cast(trim(lower(height)) AS double).
 _VALUE = r"(?:[^()]|\((?:[^()]|\([^()]*\))*\))+?"
+Lookup = DataFrame | RangeLookup
 _TRY_CAST_REAL = re.compile(rf"try_cast\s*\(\s*({_VALUE})\s+AS\s+(?:double|float|real)\s*\)", re.IGNORECASE)
 
 
@@ -49,7 +52,7 @@ class ApplicableRule:
         return self.rule.rule_id
 
 
-def can_evaluate(spark: SparkSession, columns: Sequence[str], rule: Rule, lookups: Mapping[str, DataFrame]) -> bool:
+def can_evaluate(spark: SparkSession, columns: Sequence[str], rule: Rule, lookups: Mapping[str, Lookup]) -> bool:
     """Whether the rule's lookup table is known and its condition names only ``columns`` and the lookup's."""
     if rule.join_table is not None and rule.join_table not in lookups:
         return False
@@ -63,12 +66,13 @@ def can_evaluate(spark: SparkSession, columns: Sequence[str], rule: Rule, lookup
         quiet.setLevel(level)
 
 
-def _analyzes_quietly(spark: SparkSession, columns: Sequence[str], rule: Rule, lookups: Mapping[str, DataFrame]) -> bool:
+def _analyzes_quietly(spark: SparkSession, columns: Sequence[str], rule: Rule, lookups: Mapping[str, Lookup]) -> bool:
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     o = spark.createDataFrame([], schema).alias("o")
     try:
         if rule.join_table:
-            t = lookups[rule.join_table]
+            lookup = lookups[rule.join_table]
+            t = lookup.table if isinstance(lookup, RangeLookup) else lookup
             empty_t = spark.createDataFrame([], t.schema).alias("t")
             o.join(empty_t, F.expr(dialect(rule.condition)), "inner").schema
         else:
@@ -82,7 +86,7 @@ def applicable_rules(
     spark: SparkSession,
     destinations: Sequence[Destination],
     rules: Sequence[Rule],
-    lookups: Mapping[str, DataFrame],
+    lookups: Mapping[str, Lookup],
     staged_columns: Mapping[int, Sequence[str]] | None = None,
 ) -> list[ApplicableRule]:
     """Rules in scope of each destination, and whether each can be evaluated there.
@@ -124,7 +128,7 @@ def failure_rows(
     staged: DataFrame,
     applicable: Sequence[ApplicableRule],
     id_value,
-    lookups: Mapping[str, DataFrame],
+    lookups: Mapping[str, Lookup],
     key: Sequence[str] = ("upload_id", "row_no"),
 ) -> DataFrame:
     """One row per (record, rule) the record breaks: ``key``, rule_id, code, id_value, n_pairs.
@@ -153,8 +157,9 @@ def failure_rows(
             .withColumn("n_pairs", F.lit(1).cast("long"))
         )
     for rid, (rule, dests) in _dests_by_rule(applicable, join=True).items():
-        t = lookups[rule.join_table].alias("t")
-        pairs = base.filter(F.col("o.dest_id").isin(dests)).join(t, F.expr(f"NOT ({dialect(rule.condition)})"), "inner")
+        lookup, broken = lookups[rule.join_table], F.expr(f"NOT ({dialect(rule.condition)})")
+        own = base.filter(F.col("o.dest_id").isin(dests))
+        pairs = join_ranges(own, lookup, broken) if isinstance(lookup, RangeLookup) else own.join(lookup.alias("t"), broken, "inner")
         parts.append(
             pairs.groupBy(*key_cols, F.col("o._id_value").alias("id_value"))
             .agg(F.count(F.lit(1)).alias("n_pairs"))
