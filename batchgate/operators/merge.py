@@ -167,9 +167,10 @@ def insert_rows(records: DataFrame, target: DataFrame, dests: Sequence[Destinati
     stored_keys = []
     for fields, dest_ids in _key_groups(dests, by_id=False).items():
         part = first.filter(F.col("dest_id").isin(dest_ids))
-        sk = target.select(F.array(*[F.col(f).cast("string") for f in fields]).alias("_key")).filter(no_null_part(F.col("_key"))).distinct()
-        part = part.withColumn("_key", F.array(*[F.col(f).cast("string") for f in fields]))
-        stored_keys.append(part.join(sk, "_key", "left_anti").drop("_key"))
+        stored = target.select(*[F.col(f).alias(f"s_{f}") for f in fields])
+        # Joined by column, not by one array, so that a target stored by its key stays where it is.
+        cond = [part[f].cast("string") == stored[f"s_{f}"].cast("string") for f in fields]
+        stored_keys.append(part.join(stored, cond, "left_anti"))
     ins = stored_keys[0]
     for p in stored_keys[1:]:
         ins = ins.unionByName(p)
