@@ -10,8 +10,7 @@ apart, so that they do not crowd one bucket.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from batchgate.operators.keys import batch_key_repeats, key_array, no_null_part,
 from batchgate.plans.tree_keys import TREE_LAYOUT, TreeLoads
 from batchgate.session import materialize, new_location
 
+#: Few enough for small tables; large ones need more, since one task reads a bucket.
 BUCKETS = 64
 
 
@@ -38,6 +38,8 @@ class KeyedTable:
     fields: tuple[str, ...]
     layout: M.Layout
     buckets: int
+    #: The largest surrogate key so far; new rows are numbered from here.
+    top: int
 
     @classmethod
     def create(cls, target: DataFrame, fields: tuple[str, ...], layout: M.Layout, buckets: int = BUCKETS) -> KeyedTable:
@@ -50,9 +52,9 @@ class KeyedTable:
         whole = no_null_part(key_array(fields))
         rows = target.select(*layout.columns)
         keyed = _in_buckets(rows.where(whole).repartition(buckets, *fields), fields, buckets)
-        return cls(keyed, materialize(rows.where(~whole)), tuple(fields), layout, buckets)
+        return cls(keyed, materialize(rows.where(~whole)), tuple(fields), layout, buckets, M.max_key(target, layout))
 
-    @cached_property
+    @property
     def rows(self) -> DataFrame:
         return self.keyed.unionByName(self.loose)
 
@@ -61,10 +63,10 @@ class KeyedTable:
         if dest.import_type not in ("insert", "upsert") or tuple(dest.duplicate_check_fields) != self.fields:
             raise ValueError(f"destination {dest.dest_id} does not find stored rows by {', '.join(self.fields)}")
         if dest.import_type == "insert":
-            return M.insert_rows(records, self.keyed, [dest], self.layout, stamps, M.max_key(self.rows, self.layout))
+            return M.insert_rows(records, self.keyed, [dest], self.layout, stamps, self.top)
         if not batch_key_repeats(records, key_array(self.fields)).isEmpty():
             raise RepeatedKey(f"records of an upsert share a key of {', '.join(self.fields)}")
-        return M.upsert_rows(records, self.keyed, [dest], self.layout, stamps, M.max_key(self.rows, self.layout))
+        return M.upsert_rows(records, self.keyed, [dest], self.layout, stamps, self.top)
 
     def load(self, records: DataFrame, dest: Destination, stamps: DataFrame) -> KeyedTable:
         """The table after one batch of ``records``."""
@@ -73,7 +75,8 @@ class KeyedTable:
         kept = self.keyed.join(written.select(*self.fields), list(self.fields), "left_anti").select(*self.layout.columns)
         added = written.where(whole).repartition(self.buckets, *self.fields)
         keyed = _in_buckets(kept.unionByName(added), self.fields, self.buckets)
-        return KeyedTable(keyed, materialize(self.loose.unionByName(written.where(~whole))), self.fields, self.layout, self.buckets)
+        loose = materialize(self.loose.unionByName(written.where(~whole)))
+        return replace(self, keyed=keyed, loose=loose, top=max(self.top, M.max_key(written, self.layout)))
 
 
 def _in_buckets(rows: DataFrame, fields: tuple[str, ...], buckets: int) -> DataFrame:
