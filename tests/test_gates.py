@@ -142,3 +142,9 @@ def test_earliest_rounds_match_their_definition(spark):
     rows = [(seq, "trees", key, writes[seq]) for seq, keys in has.items() for key in keys]
     got = chains.earliest_rounds(spark.createDataFrame(rows, "seq long, table_name string, key string, writes boolean"))
     assert {r.seq: (r.round, r.after, r.cut_key) for r in got.collect()} == want
+
+
+def test_upserts_read_records_and_stored_rows_once(spark, small):
+    """Inserts and rewrites start from one stored match, not from the uploads again."""
+    for job in (tree_keys.merge_upsert_uploads,):
+        assert not [f for f in job(spark, small).inputFiles() if "tree_upload_rows" in f or "tree_stock" in f]
