@@ -145,6 +145,6 @@ def test_earliest_rounds_match_their_definition(spark):
 
 
 def test_upserts_read_records_and_stored_rows_once(spark, small):
-    """Inserts and rewrites start from one stored match, not from the uploads again."""
-    for job in (tree_keys.merge_upsert_uploads,):
+    """Inserts, rewrites and the second application all start from one stored match, not from the uploads again."""
+    for job in (tree_keys.merge_upsert_uploads, tree_keys.upsert_replay_noop):
         assert not [f for f in job(spark, small).inputFiles() if "tree_upload_rows" in f or "tree_stock" in f]
