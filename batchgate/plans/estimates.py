@@ -7,26 +7,32 @@ so a very large upload costs no more memory than a small one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchgate.functions.grammar import conforms
 from batchgate.operators.keys import no_null_part
 from batchgate.plans.tree_uploads import TreeBatch
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++,
-# 2^14 registers per upload); 5% stays five standard deviations away.
-DISTINCT_RSD = 0.01
+# The distinct-count sketch has 2^14 registers, a relative standard deviation
+# of 0.8%; 5% stays six away.  It holds a small upload's few values as they
+# are, so many uploads in one task need little memory.
+DISTINCT_LOG_REGISTERS = 14
 # Rank accuracy of the quantile sketch: relative rank error 1 / accuracy.
 QUANTILE_ACCURACY = 1000
 
 
+def distinct_sketch(column: str) -> Column:
+    """A group's distinct values of ``column`` as a sketch that grows with their number, up to its registers."""
+    return F.hll_sketch_agg(column, DISTINCT_LOG_REGISTERS)
+
+
 def approx_distinct_codes_per_upload(spark: SparkSession, folder: str) -> DataFrame:
     """Per tree upload: exact record count and an estimate of its distinct non-null tree codes."""
     n = TreeBatch(spark, folder).normalized
     return n.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.approx_count_distinct("tree_code", rsd=DISTINCT_RSD).cast("double").alias("est_codes"),
+        F.hll_sketch_estimate(distinct_sketch("tree_code")).cast("double").alias("est_codes"),
     )
 
 

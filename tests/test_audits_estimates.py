@@ -45,6 +45,11 @@ def test_approx_distinct_codes_within_five_percent(spark, small):
     assert j and all(abs(r.est_codes - r.exact) <= 0.05 * r.exact and r.n_records == r.n for r in j)
 
 
+def test_distinct_sketch_of_a_small_upload_is_small(spark):
+    sizes = spark.range(20).selectExpr("id % 2 AS upload", "string(id) AS code").groupBy("upload").agg(F.length(estimates.distinct_sketch("code")).alias("n"))
+    assert all(r.n < 500 for r in sizes.collect())
+
+
 def test_approx_height_quantiles_rank_error(spark, small):
     got = {r.genus: r for r in estimates.approx_height_quantiles(spark, small).collect()}
     rows = tree_uploads.normalize_upload_cells(spark, small).select("genus", "height").collect()
