@@ -1,8 +1,10 @@
 """Stream reports equal the batch reports, restarts add nothing; stored tables round-trip whole."""
 
+import os
 import tempfile
 
 import pytest
+from made_up import write_log
 from pyspark.sql import functions as F
 
 from batchgate.plans import loads, storage, tree_uploads
@@ -26,6 +28,14 @@ def test_stream_malformed_records_equal_batch(spark, odd):
     assert _rows(got) == _rows(loads.malformed_upload_records(spark, odd))
 
 
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    folder = write_log(spark, f"{tmp_path}/in", [(f"u{i}", 1, "Acer", str(i), f"a{i}") for i in range(6)])  # made-up uploads
+    assert len([f for f in os.listdir(f"{folder}/tree_upload_rows.parquet") if f.endswith(".parquet")]) > 3
+    s = reports.RuleReportStream(spark, folder, f"{tmp_path}/out")
+    s.run(restarts=0)
+    assert len([d for d in os.listdir(f"{tmp_path}/out/staged") if d.startswith("batch=")]) == 1
+
+
 def test_write_table_round_trip_and_refusals(spark, odd):
     stock = spark.read.parquet(f"{odd}/tree_stock.parquet")
     loc = tempfile.mkdtemp(prefix="store-") + "/trees"
