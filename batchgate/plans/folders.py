@@ -32,7 +32,8 @@ class FolderLoad:
 def file_headers(lines: DataFrame) -> DataFrame:
     """``upload_id`` and ``header`` of each file; of the long text column only the headers' lines are read."""
     last = D.record_lines(lines.drop("line")).where("rec_idx = 1").groupBy("upload_id").agg(F.max("line_no").alias("_last"))
-    own = lines.join(last, "upload_id").where("line_no <= _last").drop("_last")
+    # One small row per file.  Broadcast, or all lines of a file would go to one task.
+    own = lines.join(F.broadcast(last), "upload_id").where("line_no <= _last").drop("_last")
     return D.header_records(D.parse_records(own)).select("upload_id", "header")
 
 

@@ -14,6 +14,7 @@ def numbered_lines(spark: SparkSession, folder: str, name: Column, separator: Co
 
     ``name`` and ``separator`` are made of the file's path (``_metadata.file_path``)
     or the folder's partition columns; each file has a name of its own.  Only line feeds end lines.
+    A file may be stored in pieces, which share its name and follow each other in order of their paths.
 
     Spark reads a large file in ranges.  A line's number is the count of lines in
     earlier ranges and its place in its own.  Lines are stored as they are read,
@@ -21,12 +22,13 @@ def numbered_lines(spark: SparkSession, folder: str, name: Column, separator: Co
     """
     text = spark.read.option("lineSep", "\n").text(folder)
     read = text.select(
-        name.cast("string").alias("upload_id"), separator.alias("separator"), F.col("_metadata.file_block_start").alias("_start"),
+        name.cast("string").alias("upload_id"), separator.alias("separator"),
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_range"),
         F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line"),
     )
     rows = materialize(with_quotes(read))
-    ranges = rows.groupBy("upload_id", "_start").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
-    earlier = Window.partitionBy("upload_id").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = rows.groupBy("upload_id", "_range").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("upload_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     place = F.col("_before") + F.col("_at") - F.col("_first") + 1
-    return rows.join(ranges, ["upload_id", "_start"]).select("upload_id", place.alias("line_no"), "line", "separator", "_out0", "_out1", "_blank")
+    return rows.join(ranges, ["upload_id", "_range"]).select("upload_id", place.alias("line_no"), "line", "separator", "_out0", "_out1", "_blank")

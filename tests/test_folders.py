@@ -49,3 +49,12 @@ def test_files_are_judged_and_loaded(spark, tmp_path, small_pieces):
     want = {("long.csv", n + 1): (2 * n + 2, n, dt.date(2024, 3, n % 28 + 1), f'note {n}\nsays "{n}"') for n in range(400)}
     want |= {("other.txt", 1): (3, 7, dt.date(2024, 3, 5), "one"), ("other.txt", 2): (4, 8, None, None)}
     assert rows == want
+
+
+def test_lines_are_numbered_across_the_pieces_of_a_file(spark, tmp_path, small_pieces):
+    for piece, lines in enumerate([range(300), range(300, 310), range(310, 900)]):
+        folder = tmp_path / "file_no=4"
+        folder.mkdir(exist_ok=True)
+        (folder / f"part-{piece:05d}.txt").write_text("".join(f"line {n}\n" for n in lines))
+    lines = numbered_lines(spark, str(tmp_path), F.col("file_no"), F.lit(","))
+    assert sorted((r.line_no, r.line) for r in lines.collect()) == [(n + 1, f"line {n}") for n in range(900)]
